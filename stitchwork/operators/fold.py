@@ -32,6 +32,7 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], schema: T.StructType
                  start: Callable, step: Callable) -> DataFrame:
     """Run ``step`` over each key's rows in ``order``.
 
+    Column names must not start with an underscore (rows are named tuples).
     ``start(row) -> state`` is called on the first row of a key; ``step(state, row) ->
     (state, out)`` returns the new state and one output tuple matching ``schema``.
     """
