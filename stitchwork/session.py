@@ -44,13 +44,10 @@ def shared_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``. Only when it is unset (local runs and tests) is a fresh
     local folder created and registered, so that a cluster never writes to machine-local disk.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="stitchwork-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

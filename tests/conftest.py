@@ -35,9 +35,7 @@ def spark():
     s = build_session("local[*]", app_name="stitchwork-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
     if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="stitchwork-test-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stitchwork-test-"))
     yield s
     s.stop()
 
