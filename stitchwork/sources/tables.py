@@ -82,3 +82,14 @@ def load_tables(spark: SparkSession, source) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.groupBy("table", "columns").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def read_stream(spark: SparkSession, location: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table read as a stream with its declared schema. ``location`` is the table's folder, or
+    a single Parquet file, which is watched through its parent folder with a name filter."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if os.path.isfile(location):
+        return reader.option("pathGlobFilter", os.path.basename(location)).parquet(os.path.dirname(location))
+    return reader.parquet(location)
