@@ -22,10 +22,6 @@ def first_error(*checks: tuple[Column, str], gate: str = "error_code") -> Column
     return expr.cast("string")
 
 
-def accepted(col: str = "error") -> Column:
-    return F.col(col).isNull()
-
-
 def when_accepted(value: Column, col: str = "error") -> Column:
     return F.when(F.col(col).isNull(), value)
 

@@ -145,7 +145,7 @@ def submit_work(spark: SparkSession, source) -> DataFrame:
                     F.when(error.isNull(), amount).alias("total_amount"))
 
 
-def booked_work(outcomes: DataFrame, tasks: DataFrame, calls: DataFrame | None = None) -> DataFrame:
+def booked_work(outcomes: DataFrame, tasks: DataFrame) -> DataFrame:
     """Accepted submissions as ledger rows: id = call_id, at the task's employee, stage and rate."""
     ok = outcomes.where(F.col("error_code").isNull())
     tk = tasks.select(F.col("id").alias("_tid"), F.col("batch_id"), F.col("employee_id"), F.col("stage"),
