@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,7 +135,19 @@ def submit_work(spark: SparkSession, source) -> DataFrame:
     c = c.withColumn("error", err)
     candidates = c.where(F.col("error").isNull()).select(
         "call_id", "ts", "task_id", "quantity", F.col("_plan").alias("plan"), F.col("_done0").alias("done0"))
-    folded = ordered_fold(candidates, "task_id", ["ts", "call_id"], _WORK_OUT, _work_start, _work_step)
+    # Tasks whose candidate calls all fit under the plan accept every call: their running count is
+    # a window sum, computed in the JVM. Only contested tasks go through the sequential fold.
+    totals = candidates.groupBy(F.col("task_id").alias("_tt")).agg(F.sum("quantity").alias("_tot"))
+    candidates = candidates.join(totals, F.col("task_id") == F.col("_tt"), "inner")
+    fits = (F.col("done0") + F.col("_tot")) <= F.col("plan")
+    running = (Window.partitionBy("task_id").orderBy("ts", "call_id")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    fast = candidates.where(fits).select(
+        "call_id", F.lit(False).alias("over_plan"),
+        (F.col("done0") + F.sum("quantity").over(running)).cast("int").alias("done_after"))
+    contested = candidates.where(~fits).drop("_tt", "_tot")
+    slow = ordered_fold(contested, "task_id", ["ts", "call_id"], _WORK_OUT, _work_start, _work_step)
+    folded = fast.unionByName(slow.select("call_id", "over_plan", "done_after"))
     folded = folded.select(F.col("call_id").alias("_fc"), "over_plan", "done_after")
     x = c.join(folded, c["call_id"] == folded["_fc"], "left")
     error = F.when(F.col("over_plan"), F.lit("QTY_OVER_PLAN")).otherwise(F.col("error"))
