@@ -133,8 +133,8 @@ def _bucket(counts: np.ndarray) -> np.ndarray:
     return np.where(counts > 0, np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, 0)
 
 
-def _estimates(pair, context, word, total: int, known: int) -> np.ndarray:
-    return np.stack([pair / np.maximum(context, 1), word / max(total, 1), np.full(len(pair), 1 / (known + 1))])
+def _estimates(pair, context, word, total: int, known: int) -> list:
+    return [pair / np.maximum(context, 1), word / max(total, 1), 1 / (known + 1)]
 
 
 def _learn_weights(answers: DataFrame, blocks: DataFrame, shards: int, total: int, held: int, known: int) -> np.ndarray:
@@ -148,7 +148,7 @@ def _learn_weights(answers: DataFrame, blocks: DataFrame, shards: int, total: in
         some = np.full(len(pairs), -1, np.int64)
         some[x["at"]] = np.arange(len(x["at"]))
         context, word = words[x["before"][some]], words[x["tokens"][some]]
-        p = _estimates(pairs, context, word, total - held, known).astype(np.float32)
+        p = np.stack(np.broadcast_arrays(*_estimates(pairs, context, word, total - held, known))).astype(np.float32)
         seen = np.bincount(x["at"], minlength=len(pairs)).astype(np.float32)
         return pa.table({"buckets": pa.array([_bucket(context).astype(np.uint8).tobytes()], pa.binary()),
                          "seen": pa.array([seen.tobytes()], pa.binary()), "estimates": pa.array([p.tobytes()], pa.binary())})
@@ -205,7 +205,10 @@ def score_documents(docs: DataFrame, held_out, tuning) -> DataFrame:
         x = _ngrams(left, 0)
         words, pairs = _answered(x, right, shards)
         context, word = words[x["before"]], words[x["tokens"]]
-        p = (_estimates(pairs[x["at"]], context, word, total, known) * weights[:, _bucket(context)]).sum(axis=0)
+        buckets = _bucket(context)
+        p = np.zeros(len(word))
+        for weight, estimate in zip(weights, _estimates(pairs[x["at"]], context, word, total, known)):
+            p += weight[buckets] * estimate
         offsets = _ints(left.column("offsets"), 0, np.int64)
         by_text = lambda v: np.add.reduceat(v, offsets[:-1])
         ids = left.column("doc_id").combine_chunks().flatten()
