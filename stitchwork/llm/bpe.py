@@ -1,7 +1,7 @@
 """Byte-level BPE encoding in linear time, and decoding.
 
 A text is first split by a pattern; each piece is encoded by itself. One automaton over the whole
-vocabulary finds the longest token that starts at each byte. The encoder takes the longest token,
+vocabulary finds the longest token that starts at a byte. The encoder takes the longest token,
 and accepts it only if it may stand after the token before it: two tokens are compatible when
 merging their joined bytes by rank gives exactly those two. If not, it tries the next shorter token,
 or steps back. The result is the one that merging by rank gives, without carrying out the merges.
@@ -33,8 +33,8 @@ from stitchwork.llm import corpus
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-KEPT_PIECES = 800_000
-KEPT_PAIRS = 1_000_000
+KEPT_PIECES = 500_000
+KEPT_PAIRS = 500_000
 TEXT_BYTES = 4 << 20
 
 
@@ -49,56 +49,67 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.automaton = ahocorasick.Automaton()
-        for token, rank in self.ranks.items():
-            # Reversed: reading a piece backwards then reports the tokens by where they start.
-            self.automaton.add_word(token[::-1], (len(token), rank))
-        self.automaton.make_automaton()
-        self.shorter = lru_cache(maxsize=None)(self._shorter)  # at most one entry for each token
-        self.compatible = lru_cache(maxsize=KEPT_PAIRS)(self._compatible)
-
-    def _shorter(self, token: int) -> int | None:
-        """The longest token that is a proper prefix of this one."""
-        text = self.tokens[token]
-        return next((self.ranks[text[:n]] for n in range(len(text) - 1, 0, -1) if text[:n] in self.ranks), None)
-
-    def _compatible(self, left: int, right: int) -> bool:
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for token in self.ranks:
+            self.automaton.add_word(token)
+        self.most = max(map(len, self.ranks))
+        self.pairs: dict[tuple[int, int], bool] = {}
+
+    def _longest(self, text: str, at: int, most: int) -> int | None:
+        """The longest token at a position, of at most so many bytes."""
+        part = text[at:at + most]
+        size = self.automaton.longest_prefix(part)
+        while size:
+            token = self.ranks.get(part[:size])
+            if token is not None:
+                return token
+            size -= 1
+        return None
+
+    def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes of two tokens gives the same two tokens."""
-        parts = list(self.tokens[left] + self.tokens[right])
-        find, border = self.ranks.get, len(self.tokens[left])
+        known = self.pairs.get((left, right))
+        if known is None:
+            if len(self.pairs) >= KEPT_PAIRS:
+                self.pairs.clear()
+            known = self.pairs[left, right] = self._merges_to(self.tokens[left], self.tokens[right])
+        return known
+
+    def _merges_to(self, left: str, right: str) -> bool:
+        parts = list(left + right)
+        find, never = self.ranks.get, 1 << 31
+        ranks = [find(a + b, never) for a, b in zip(parts, parts[1:])]
         while len(parts) > 2:
-            ranks = [find(a + b, 1 << 31) for a, b in zip(parts, parts[1:])]
             at = ranks.index(min(ranks))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return len(parts[0]) == border and parts[0] + parts[1] not in self.ranks
+            del ranks[at]
+            if at:
+                ranks[at - 1] = find(parts[at - 1] + parts[at], never)
+            if at < len(ranks):
+                ranks[at] = find(parts[at] + parts[at + 1], never)
+        return parts[0] == left and ranks[0] == never
 
     def encode(self, piece: bytes) -> list[int]:
         """The piece's tokens."""
         text = piece.decode("latin-1")
         if text in self.ranks:
             return [self.ranks[text]]
-        size = len(text)
-        longest, lengths = [0] * size, [0] * size
-        for end, (length, rank) in self.automaton.iter(text[::-1]):
-            start = size - 1 - end
-            if length > lengths[start]:
-                lengths[start], longest[start] = length, rank
+        size, lengths = len(text), self.tokens
         out: list[int] = []
         dead = set()  # a position has one valid way to it, so one failed way on rules it out
-        at, token = 0, longest[0]
+        at, token = 0, self._longest(text, 0, self.most)
         while at < size:
-            following = at + len(self.tokens[token])
-            if following not in dead and (not out or self.compatible(out[-1], token)):
-                out.append(token)
-                at = following
-                token = longest[at] if at < size else None
-                continue
-            token = self.shorter(token)
-            while token is None:
+            if token is None:
                 dead.add(at)
-                last = out.pop()
-                at -= len(self.tokens[last])
-                token = self.shorter(last)
+                token = out.pop()
+                at -= len(lengths[token])
+            else:
+                following = at + len(lengths[token])
+                if following not in dead and (not out or self.compatible(out[-1], token)):
+                    out.append(token)
+                    at, token = following, self._longest(text, following, self.most)
+                    continue
+            token = self._longest(text, at, len(lengths[token]) - 1)
         return out
 
 
@@ -158,8 +169,8 @@ def decoder(ranks: bytes):
     """A column function from arrays of tokens to the bytes that they stand for."""
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
-        known = _vocabulary(ranks)
-        return pa.array([None if t is None else b"".join(map(known.__getitem__, t)) for t in tokens.to_pylist()], pa.binary())
+        find = _vocabulary(ranks).__getitem__
+        return pa.array([b"".join(map(find, t.values.to_numpy().tolist())) if t.is_valid else None for t in tokens], pa.binary())
     return decode
 
 
