@@ -36,7 +36,7 @@ WORDS = 5
 PERCENT = 75
 BAND_GROWTH = 1.5
 # What a file under a single element costs, in plain files: it is the most likely to be shared by chance.
-SINGLE_COST = 8
+SINGLE_COST = 2
 TEXT_BYTES = 8 << 20
 # Members of a file compared with each other in one task.
 TILE = 2000
@@ -51,26 +51,31 @@ def _bands(size: int) -> list[int]:
     return edges
 
 
+def _need(sizes, top: int, percent: int):
+    """One more than the most elements in which sets of these sizes can differ from a similar one
+    of at most ``top`` elements."""
+    return (sizes + np.minimum(top, sizes * 100 // percent)) * (100 - percent) // (100 + percent) + 1
+
+
 @lru_cache(maxsize=None)
-def _plan(low: int, top: int, percent: int) -> tuple[int, int, bool]:
-    """For sets of ``low`` to ``top`` elements: one more than the most elements in which two can
-    differ, the number of segments, and whether segments are also filed with one element left out."""
-    need = 2 * top * (100 - percent) // (100 + percent) + 1
+def _plan(low: int, top: int, percent: int) -> tuple[int, bool]:
+    """For sets of ``low`` to ``top`` elements: the number of segments, and whether these are also
+    filed with one element left out."""
     options = []
     for spare in (False, True):
-        segments = max(1, -(-need // (1 + spare)))
-        while segments < 4 * need:
-            x = low / segments
-            filled = segments * (1 - exp(-x))
-            strength = filled if not spare else segments * (2 - (2 + x) * exp(-x))
-            if strength - 2 * sqrt(segments * exp(-x)) >= need:
-                break
-            segments += 1 + segments // 50
+        segments = 1
+        for size in (low * percent // 100 + 1, low, top):
+            need = _need(size, top, percent)
+            while segments < 4 * need:
+                x = size / segments
+                strength = segments * (1 - exp(-x)) if not spare else segments * (2 - (2 + x) * exp(-x))
+                if strength - 2 * sqrt(segments * exp(-x)) >= need:
+                    break
+                segments += 1 + segments // 50
         x = (low + top) / 2 / segments
         single = segments * x * exp(-x) * (1 + x * spare)
         options.append((segments * (1 - exp(-x)) + spare * x * segments + SINGLE_COST * single, segments, spare))
-    _, segments, spare = min(options)
-    return need, segments, spare
+    return min(options)[1:]
 
 
 def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,7 +88,8 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np
     fresh[1:] = (codes[1:] != codes[:-1]) | (owner[1:] != owner[:-1])
     codes, owner = codes[fresh], owner[fresh]
     begins = np.searchsorted(owner, np.arange(len(batch) + 1))
-    total = np.concatenate([[0], np.cumsum(corpus.mix(codes + np.uint64(77)), dtype=np.uint64)]).astype(np.uint64)
+    total = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(corpus.mix(codes + np.uint64(77)), out=total[1:])
     digests = corpus.mix(total[begins[1:]] - total[begins[:-1]] + np.diff(begins).astype(np.uint64))
     return codes, begins, digests
 
@@ -113,13 +119,12 @@ def _file_marks(codes: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np
     first = np.searchsorted(edges, sizes, "right") - 1
     last = np.searchsorted(edges, sizes * 100 // percent, "right") - 1
     marks, owners = [], []
-    for band in np.unique(first[sizes > 0]).tolist() + [int(last.max(initial=0))]:
-        pass
     for band in range(int(first[sizes > 0].min(initial=len(edges))), int(last.max(initial=0)) + 1):
         chosen = np.flatnonzero((sizes > 0) & (first <= band) & (band <= last))
         if not len(chosen):
             continue
-        need, segments, spare = _plan(int(edges[band]), int(edges[band + 1]) - 1, percent)
+        top = int(edges[band + 1]) - 1
+        segments, spare = _plan(int(edges[band]), top, percent)
         seed = 0
         while len(chosen):
             counts = sizes[chosen]
@@ -142,7 +147,7 @@ def _file_marks(codes: np.ndarray, begins: np.ndarray, percent: int) -> tuple[np
                 marks.append(label((np.repeat(content, held) - x)[several], segment[several]))
                 owners.append(chosen[(segment // segments)[several]])
             strength = np.bincount(filled // segments, np.minimum(held, 1 + spare), len(chosen))
-            chosen = chosen[strength < need]
+            chosen = chosen[strength < _need(counts, top, percent)]
             seed += 1
     if not marks:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -262,10 +267,11 @@ def _open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: in
             .withColumn("task", F.pmod(F.xxhash64("leader", F.least("tile", "other"), F.greatest("tile", "other")), F.lit(8 * shards)))
             .select("task", F.xxhash64("file", F.least("tile", "other"), F.greatest("tile", "other")).alias("file"), "key", "component"))
     rows = corpus.keep_table(rows, "open-files")
-    maps = rows.select("task", "key").distinct().join(sets.select("key", "n", "bitmap"), "key")
+    maps = (rows.select(F.col("task").alias("for_task"), F.col("key").alias("member")).distinct()
+            .join(sets.select(F.col("key").alias("member"), "n", "bitmap"), "member"))
 
     def compare(members: pa.Table, profiles: pa.Table) -> pa.Table:
-        known = profiles.column("key").to_numpy()
+        known = profiles.column("member").to_numpy()
         order = np.argsort(known)
         known, sizes = known[order], profiles.column("n").to_numpy()[order]
         bitmaps = profiles.column("bitmap").take(pa.array(order)).to_pylist()
@@ -289,7 +295,7 @@ def _open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: in
                          for i, j in zip(a.tolist(), b.tolist())], bool)
         return pa.table({"a": known[a[kept]], "b": known[b[kept]]})
 
-    return rows.groupBy("task").cogroup(maps.groupBy("task")).applyInArrow(compare, "a long, b long").distinct()
+    return rows.groupBy("task").cogroup(maps.groupBy("for_task")).applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
