@@ -33,21 +33,16 @@ def ratio(num: Column, den: Column, scale: int = 6) -> Column:
     return F.round(q, scale).cast(f"decimal(38,{scale})")
 
 
-def round_money(col: Column, places: int = 2) -> Column:
-    """Round half away from zero to ``places`` (Spark's ``round`` is HALF_UP)."""
-    return F.round(col, places)
-
-
 def fabric_costs(quantity: Column, price_usd: Column, usd_rate: Column) -> tuple[Column, Column]:
     """Fabric cost in USD and in som; a null input counts as 0.
 
     USD = quantity * price, som = the unrounded USD product * rate; each is rounded half away
-    from zero to 2 places only when stored. The USD product is exact in decimal(16,4), which
-    keeps all digits of the three-way product.
+    from zero to 2 places only when stored. The USD product is held in decimal(23,4), so that all
+    eight places of its product with the rate are kept; a cost too large to store is null.
     """
-    q = F.coalesce(quantity.cast("decimal(12,2)"), F.lit(0).cast("decimal(12,2)"))
-    p = F.coalesce(price_usd.cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)"))
-    r = F.coalesce(usd_rate.cast("decimal(14,4)"), F.lit(0).cast("decimal(14,4)"))
-    usd_exact = (q * p).cast("decimal(26,4)")
+    q = F.coalesce(quantity.try_cast("decimal(12,2)"), F.lit(0).cast("decimal(12,2)"))
+    p = F.coalesce(price_usd.try_cast("decimal(14,2)"), F.lit(0).cast("decimal(14,2)"))
+    r = F.coalesce(usd_rate.try_cast("decimal(14,4)"), F.lit(0).cast("decimal(14,4)"))
+    usd_exact = (q * p).try_cast("decimal(23,4)")
     som_exact = usd_exact * r
-    return F.round(usd_exact, 2).cast("decimal(14,2)"), F.round(som_exact, 2).cast("decimal(14,2)")
+    return F.round(usd_exact, 2).try_cast("decimal(14,2)"), F.round(som_exact, 2).try_cast("decimal(14,2)")

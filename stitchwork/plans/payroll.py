@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import sum_or_zero, total, zero
 from ..operators.ledger import distinct_ledger
-from ..operators.numbering import number_rows
+from ..operators.numbering import initials, newest_first, number_rows
 from ..sources.tables import tables
 
 BALANCE_COLUMNS = ["accrued", "paid", "bonus", "penalty", "balance"]
@@ -75,7 +75,7 @@ def list_salaries(spark: SparkSession, source) -> DataFrame:
     emp = (t.employees.where(F.col("status") == "active")
            .select(F.col("id").alias("employee_id"), "full_name", "phone", "role"))
     out = with_balances(emp, t.work_records, t.payments, key="employee_id")
-    out = number_rows(out, [F.col("full_name").asc_nulls_first(), F.col("employee_id").asc()])
+    out = number_rows(out, [F.col("full_name").asc_nulls_first(), F.col("employee_id").asc()], part=initials("full_name"))
     return out.select("employee_id", "full_name", "phone", "role", *BALANCE_COLUMNS, "pos")
 
 
@@ -103,7 +103,7 @@ def money_totals(spark: SparkSession, source) -> DataFrame:
 def employee_payments(spark: SparkSession, source) -> DataFrame:
     """Each payment numbered within its employee's history, newest first."""
     p = tables(spark, source).payments
-    out = number_rows(p, [F.col("created_at").desc_nulls_last(), F.col("id").asc()], by=["employee_id"])
+    out = number_rows(p, [F.col("created_at").desc_nulls_last(), F.col("id").asc()], part=newest_first("created_at"), by=["employee_id"])
     return out.select("employee_id", "id", "amount", "type", "date", "batch_id", "note", "created_at", "pos")
 
 
@@ -116,7 +116,7 @@ def _ledger_with_batch(t) -> DataFrame:
 def employee_work_history(spark: SparkSession, source) -> DataFrame:
     """Each employee's distinct ledger rows with the batch name, newest first."""
     t = tables(spark, source)
-    out = number_rows(_ledger_with_batch(t), [F.col("created_at").desc_nulls_last(), F.col("id").asc()],
+    out = number_rows(_ledger_with_batch(t), [F.col("created_at").desc_nulls_last(), F.col("id").asc()], part=newest_first("created_at"),
                       by=["employee_id"])
     return out.select("employee_id", "id", "batch_id", "batch_name", "task_id", "stage", "quantity",
                       "rate_per_unit", "total_amount", "note", "created_at", "pos")

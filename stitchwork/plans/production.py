@@ -9,7 +9,7 @@ from ..functions.domains import (BATCH_STAGES, FINISHED_TASK_STATUSES, MANAGER_R
                                  TASK_STAGES, WORKING_STAGES, is_live, next_batch_stage, position)
 from ..functions.money import total
 from ..operators.ledger import distinct_ledger
-from ..operators.numbering import number_rows
+from ..operators.numbering import newest_first, number_rows, oldest_first
 from ..sources.tables import tables
 
 
@@ -37,7 +37,7 @@ def task_progress(spark: SparkSession, source) -> DataFrame:
     planned = F.col("planned_quantity").cast("long")
     done = F.col("completed_quantity").cast("long")
     remaining = (planned - done)
-    pct = F.when(planned > 0, F.expr("(200 * completed_quantity + planned_quantity) div (2 * planned_quantity)"))
+    pct = F.when(planned > 0, F.expr("(200L * completed_quantity + planned_quantity) div (2L * planned_quantity)"))
     return tk.select(
         "id", remaining.cast("int").alias("remaining"), pct.cast("int").alias("percent_done"),
         F.col("status").isin(*OPEN_TASK_STATUSES).alias("is_open"),
@@ -89,7 +89,7 @@ def my_tasks(spark: SparkSession, source) -> DataFrame:
         "earned": total(F.col("completed_quantity") * F.col("rate_per_unit")),
         "_rank": F.when(F.col("status") == "in_progress", 0).when(F.col("status") == "pending", 1).otherwise(2),
     })
-    x = number_rows(x, [F.col("_rank").asc(), F.col("created_at").desc_nulls_last(), F.col("id").asc()],
+    x = number_rows(x, [F.col("_rank").asc(), F.col("created_at").desc_nulls_last(), F.col("id").asc()], part=F.struct("_rank", newest_first("created_at")),
                     by=["employee_id"])
     return x.select("employee_id", F.col("id").alias("task_id"), "batch_id", "batch_name", "stage",
                     "planned_quantity", "completed_quantity", "rate_per_unit", "status", "earned", "pos")
@@ -100,7 +100,7 @@ def batch_tasks(spark: SparkSession, source) -> DataFrame:
     t = tables(spark, source)
     names = t.employees.select(F.col("id").alias("_eid"), F.col("full_name").alias("employee_name"))
     x = t.tasks.join(names, t.tasks["employee_id"] == names["_eid"], "inner")
-    x = number_rows(x, [F.col("created_at").asc_nulls_last(), F.col("id").asc()], by=["batch_id"])
+    x = number_rows(x, [F.col("created_at").asc_nulls_last(), F.col("id").asc()], part=oldest_first("created_at"), by=["batch_id"])
     return x.select("batch_id", F.col("id").alias("task_id"), "stage", "employee_id", "employee_name",
                     "planned_quantity", "completed_quantity", "rate_per_unit", "size", "status", "pos")
 
@@ -114,7 +114,7 @@ def _ledger_with_worker(t) -> DataFrame:
 def batch_work_history(spark: SparkSession, source) -> DataFrame:
     """Each batch's distinct ledger rows with the worker's name, newest first."""
     t = tables(spark, source)
-    x = number_rows(_ledger_with_worker(t), [F.col("created_at").desc_nulls_last(), F.col("id").asc()],
+    x = number_rows(_ledger_with_worker(t), [F.col("created_at").desc_nulls_last(), F.col("id").asc()], part=newest_first("created_at"),
                     by=["batch_id"])
     return x.select("batch_id", "id", "employee_id", "employee_name", "stage", "quantity", "rate_per_unit",
                     "total_amount", "created_at", "pos")

@@ -14,7 +14,7 @@ from ..functions.domains import ROLES, is_live, position
 from ..functions.money import sum_or_zero, total
 from ..functions.text import ru_number, day_month_time, day_month_year
 from ..operators.ledger import distinct_ledger
-from ..operators.numbering import number_rows
+from ..operators.numbering import initials, newest_first, number_rows
 from ..sources.tables import tables
 from .payroll import money_totals
 
@@ -29,14 +29,14 @@ def list_employees(spark: SparkSession, source, status: str | None = None, role:
         e = e.where(F.col("status") == status)
     if role is not None:
         e = e.where(F.col("role") == role)
-    e = number_rows(e.select(*LIST_EMPLOYEE_COLUMNS), [F.col("full_name").asc_nulls_first(), F.col("id").asc()])
+    e = number_rows(e.select(*LIST_EMPLOYEE_COLUMNS), [F.col("full_name").asc_nulls_first(), F.col("id").asc()], part=initials("full_name"))
     return e.select(*LIST_EMPLOYEE_COLUMNS, "pos")
 
 
 def list_assignees(spark: SparkSession, source) -> DataFrame:
     """Active employees a manager can assign work to, by name."""
     e = tables(spark, source).employees.where(F.col("status") == "active").select("id", "full_name", "role")
-    return number_rows(e, [F.col("full_name").asc_nulls_first(), F.col("id").asc()])
+    return number_rows(e, [F.col("full_name").asc_nulls_first(), F.col("id").asc()], part=initials("full_name"))
 
 
 LIST_BATCH_COLUMNS = ["id", "name", "client_name", "product_type", "current_stage", "status", "planned_quantity",
@@ -47,7 +47,7 @@ def list_batches(spark: SparkSession, source, archived: bool = False) -> DataFra
     """Live batches, or with ``archived`` the archived and cancelled ones; newest first."""
     b = tables(spark, source).batches
     b = b.where(~is_live() if archived else is_live()).select(*LIST_BATCH_COLUMNS)
-    return number_rows(b, [F.col("created_at").desc_nulls_last(), F.col("id").asc()])
+    return number_rows(b, [F.col("created_at").desc_nulls_last(), F.col("id").asc()], part=newest_first("created_at"))
 
 
 def list_advance_requests(spark: SparkSession, source) -> DataFrame:
@@ -56,7 +56,7 @@ def list_advance_requests(spark: SparkSession, source) -> DataFrame:
     names = t.employees.select(F.col("id").alias("_eid"), F.col("full_name").alias("employee_name"))
     a = t.advance_requests.join(names, F.col("employee_id") == F.col("_eid"), "inner")
     a = a.withColumn("_rank", F.when(F.col("status") == "pending", 0).otherwise(1))
-    a = number_rows(a, [F.col("_rank").asc(), F.col("created_at").desc_nulls_last(), F.col("id").asc()])
+    a = number_rows(a, [F.col("_rank").asc(), F.col("created_at").desc_nulls_last(), F.col("id").asc()], part=F.struct("_rank", newest_first("created_at")))
     return a.select("id", "employee_id", "employee_name", "amount", "comment", "status", "admin_comment",
                     "created_at", "resolved_at", "pos")
 
@@ -75,7 +75,7 @@ def list_expenses(spark: SparkSession, source, category: str | None = None, batc
     e = _filtered_expenses(t.expenses, category, batch_id)
     names = t.batches.select(F.col("id").alias("_bid"), F.col("name").alias("batch_name"))
     e = e.join(names, F.col("batch_id") == F.col("_bid"), "left")
-    e = number_rows(e, [F.col("date").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("id").asc()])
+    e = number_rows(e, [F.col("date").desc_nulls_last(), F.col("created_at").desc_nulls_last(), F.col("id").asc()], part=newest_first("date"))
     return e.select("id", "batch_id", "batch_name", "category", "amount", "description", "date", "created_at", "pos")
 
 

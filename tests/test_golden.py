@@ -56,12 +56,12 @@ def test_batch_cost_golden(spark):
 
 
 def test_numbering_balances_a_hot_group(spark):
-    from stitchwork.operators.numbering import number_rows
+    from stitchwork.operators.numbering import newest_first, number_rows
 
     # One key holds most rows; numbering must still be 1..n in order within each key.
     rows = [(0 if i % 10 else i % 7, i, dt.datetime(2025, 1, 1) + dt.timedelta(seconds=i % 97)) for i in range(5000)]
     df = spark.createDataFrame(rows, "k int, id int, ts timestamp").repartition(16)
-    got = number_rows(df, [F.col("ts").desc(), F.col("id").asc()], by=["k"]).collect()
+    got = number_rows(df, [F.col("ts").desc(), F.col("id").asc()], part=newest_first("ts"), by=["k"]).collect()
     by_key = {}
     for r in got:
         by_key.setdefault(r.k, []).append(r)
@@ -70,3 +70,25 @@ def test_numbering_balances_a_hot_group(spark):
         assert [r.pos for r in rs] == list(range(1, len(rs) + 1))
         keys = [(-r.ts.timestamp(), r.id) for r in rs]
         assert keys == sorted(keys)
+
+
+def test_numbering_keeps_every_row_of_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from stitchwork.operators.numbering import newest_first, number_rows
+
+    rows = spark.range(400_000).select(
+        "id", F.when(F.col("id") % 3 > 0, 1).otherwise(F.col("id") % 50).cast("int").alias("k"), F.repeat(F.lit("note "), 20).alias("note"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.pmod(F.xxhash64("id"), F.lit(60_000_000))).alias("ts"))
+    order = [F.col("ts").desc(), F.col("id").asc()]
+    got = number_rows(rows, order, part=newest_first("ts"), by=["k"])
+    plain = F.row_number().over(Window.partitionBy("k").orderBy(*order))
+    seen = got.withColumn("plain", plain).agg(F.count("*"), F.sum((F.col("pos") != F.col("plain")).cast("int"))).first()
+    assert tuple(seen) == (400_000, 0)
+
+
+def test_fabric_cost_rounds_once(spark):
+    from stitchwork.functions.money import fabric_costs
+
+    usd, som = fabric_costs(F.lit("100.07").cast("decimal(12,2)"), F.lit("0.01").cast("decimal(14,2)"), F.lit("81.4280").cast("decimal(14,4)"))
+    assert [str(x) for x in spark.range(1).select(usd, som).first()] == ["1.00", "81.48"]
