@@ -1,10 +1,10 @@
-"""As-of lookup: for each row, the first later "event" row of the same key.
+"""As-of lookup: for each row, the first "event" row of the same key at or after it.
 
 Used where a row must meet the earliest event at or after its own time (a message and the first
-"mark all read" call after it) without forming all (row, event) pairs. Rows and events are
-range-partitioned on (key, time) so one hot key spans many partitions; within a partition a
-window looks forward, and a small per-(partition, key) table carries the first event of later
-partitions backwards.
+"mark all read" call after it) without forming all (row, event) pairs. Each key's rows are split by
+a coarse value that follows the sort order, such as the day. Within a part a running window, read
+from the end, holds the event seen last; a small table of the parts' first events serves rows with
+no event left in their own part.
 """
 
 from __future__ import annotations
@@ -15,26 +15,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def next_event(df: DataFrame, by: list[str], order: list[str], event: Column, name: str) -> DataFrame:
+def next_event(df: DataFrame, by: list[str], order: list[str], part: Column, event: Column, name: str) -> DataFrame:
     """Add ``name``: the first non-null ``event`` value at or after each row in ``order``.
 
-    ``order`` must make the sort total (end in a unique column); rows whose own ``event`` is
-    non-null see themselves. ``event`` is typically ``when(is_event, struct(...))``.
+    ``order`` must make the sort total (end in a unique column), and ``part`` must rise, or stay
+    equal, from each row to the next. Rows whose own ``event`` is non-null see themselves.
     """
-    keys = [F.col(c).asc_nulls_first() for c in by] + [F.col(c).asc_nulls_first() for c in order]
-    base = (df.withColumn("_ev", event)
-            .repartitionByRange(*keys)
-            .withColumn("_pid", F.spark_partition_id()))
-    ahead = (Window.partitionBy("_pid", *by).orderBy(*[F.col(c) for c in order])
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    x = base.withColumn("_local", F.first("_ev", ignorenulls=True).over(ahead))
-    firsts = (base.where(F.col("_ev").isNotNull()).groupBy("_pid", *by)
-              .agg(F.min_by("_ev", F.struct(*[F.col(c) for c in order])).alias("_first")))
-    later = Window.partitionBy(*by).orderBy("_pid").rowsBetween(1, Window.unboundedFollowing)
-    parts = base.select("_pid", *by).distinct().join(firsts, ["_pid", *by], "left")
-    parts = parts.select(*[F.col(c).alias(f"_c_{c}") for c in ["_pid", *by]],
-                         F.first("_first", ignorenulls=True).over(later).alias("_carry"))
-    cond = reduce(lambda a, b: a & b, [x[c].eqNullSafe(parts[f"_c_{c}"]) for c in ["_pid", *by]])
-    out = x.join(parts, cond, "left")
-    out = out.withColumn(name, F.coalesce(F.col("_local"), F.col("_carry")))
-    return out.drop("_ev", "_pid", "_local", "_carry", *[f"_c_{c}" for c in ["_pid", *by]])
+    keys = [*by, "_part"]
+    rows = df.withColumn("_part", part).withColumn("_event", event)
+    from_end = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order]).rowsBetween(Window.unboundedPreceding, 0)
+    later = Window.partitionBy(*by).orderBy(F.col("_part").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    firsts = rows.groupBy(*keys).agg(F.min_by("_event", F.when(F.col("_event").isNotNull(), F.struct(*order))).alias("_first"))
+    firsts = firsts.select(*[F.col(c).alias(f"_of_{c}") for c in keys], F.last("_first", ignorenulls=True).over(later).alias("_later"))
+    rows = rows.withColumn("_own", F.last("_event", ignorenulls=True).over(from_end))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in keys])
+    out = rows.join(firsts, same).withColumn(name, F.coalesce("_own", "_later"))
+    return out.drop("_part", "_event", "_own", "_later", *[f"_of_{c}" for c in keys])

@@ -13,19 +13,29 @@ from ...operators.fold import ordered_fold
 from ...sources.gateway import arg, arg_bool, arg_long, arg_number, arg_whole, command_calls
 from ...sources.tables import tables
 from . import first_error, when_accepted
+from .publish import not_held, publish
 
 MONEY_OUT = ["fabric_unit", "fabric_price_usd", "usd_rate", "fabric_cost_usd", "fabric_cost", "sale_price_per_unit"]
 
 
+# Numbers sent with a batch: argument, stored type and column. Only admins' prices and rate count.
+STORED_NUMBERS = [("fabric_quantity", "decimal(12,2)", "a_qty"), ("fabric_price_usd", "decimal(14,2)", "a_price"),
+                  ("usd_rate", "decimal(14,4)", "a_rate"), ("sale_price", "decimal(14,2)", "a_sale")]
+
+
+def _too_large() -> F.Column:
+    """Whether a number that counts does not fit its stored type."""
+    quantity, *money = [arg_number(name).isNotNull() & arg_number(name).try_cast(kind).isNull() for name, kind, _ in STORED_NUMBERS]
+    return quantity | ((F.col("actor_role") == "admin") & (money[0] | money[1] | money[2]))
+
+
 def _batch_args(c: DataFrame) -> DataFrame:
     planned, planned_bad = arg_whole("planned_quantity")
     return c.select(
         "*", arg("name").alias("a_name"), arg("client").alias("a_client"), arg("product").alias("a_product"),
         arg("fabric_name").alias("a_fabric_name"), arg("fabric_unit").alias("a_unit"),
-        arg_number("fabric_quantity").cast("decimal(12,2)").alias("a_qty"),
-        arg_number("fabric_price_usd").cast("decimal(14,2)").alias("a_price"),
-        arg_number("usd_rate").cast("decimal(14,4)").alias("a_rate"),
-        arg_number("sale_price").cast("decimal(14,2)").alias("a_sale"),
+        *[arg_number(name).try_cast(kind).alias(out) for name, kind, out in STORED_NUMBERS],
+        _too_large().alias("a_too_large"),
         planned.alias("a_planned"), planned_bad.alias("a_planned_bad"), arg("notes").alias("a_notes"))
 
 
@@ -38,7 +48,7 @@ def create_batch_outcomes(spark: SparkSession, source) -> DataFrame:
     c = _batch_args(command_calls(t, ["create_batch"]))
     err = first_error(
         (F.col("a_planned") <= 0, "QTY_INVALID"),
-        (F.col("a_name").isNull() | F.col("a_planned_bad"), "CONSTRAINT"),
+        (F.col("a_name").isNull() | F.col("a_planned_bad") | F.col("a_too_large"), "CONSTRAINT"),
     )
     c = c.withColumn("error", err)
     admin = F.col("actor_role") == "admin"
@@ -87,7 +97,8 @@ def update_batch_outcomes(spark: SparkSession, source) -> DataFrame:
     err = first_error(
         (F.col("_bid").isNull(), "NOT_FOUND"),
         (F.col("a_planned") <= 0, "QTY_INVALID"),
-        (F.col("a_name").isNull() | (F.col("a_actual") < 0) | F.col("a_planned_bad") | F.col("a_actual_bad"),
+        (F.col("a_name").isNull() | (F.col("a_actual") < 0) | F.col("a_planned_bad") | F.col("a_actual_bad")
+         | F.col("a_too_large"),
          "CONSTRAINT"),
     )
     c = c.withColumn("error", err)
@@ -131,8 +142,8 @@ def batches_after_updates(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
                       if c in repl else F.col(c) for c in batches.columns])
 
 
-def close_batches(spark: SparkSession, source) -> DataFrame:
-    """Apply archive_batch and cancel_batch calls, from any status; tasks are untouched."""
+def close_batch_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Check archive_batch and cancel_batch calls, from any status; tasks are untouched."""
     t = tables(spark, source)
     c = command_calls(t, ["archive_batch", "cancel_batch"]).withColumn("batch_id", arg_long("id"))
     b = t.batches.select(F.col("id").alias("_bid"))
@@ -156,8 +167,8 @@ def batches_after_close(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
                       else F.col(c) for c in batches.columns])
 
 
-def reopen_batches(spark: SparkSession, source) -> DataFrame:
-    """Apply reopen_batch calls: active again at the chosen stage, completion time cleared."""
+def reopen_batch_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Check reopen_batch calls: active again at the chosen stage, completion time cleared."""
     t = tables(spark, source)
     c = command_calls(t, ["reopen_batch"]).select("*", arg_long("id").alias("batch_id"), arg("stage").alias("stage"))
     b = t.batches.select(F.col("id").alias("_bid"))
@@ -261,16 +272,38 @@ def batches_after_stages(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
                       else F.col(c) for c in batches.columns])
 
 
-def create_batches(spark: SparkSession, source) -> DataFrame:
-    """Validate create_batch calls; accepted ones start active in cutting (id = call_id). One outcome row per distinct call."""
-    return create_batch_outcomes(spark, source).select(*["call_id", "ts", "actor_id", "error_code", *MONEY_OUT])
+def create_batches(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply create_batch calls: accepted ones are added, active and in cutting. One outcome row per
+    distinct call."""
+    t = tables(spark, source)
+    done = publish("create-batches", create_batch_outcomes(spark, t),
+                   {"batches_added": lambda o: not_held(new_batches(o), t.batches)}, out_dir)
+    return done.select("call_id", "ts", "actor_id", "error_code", *MONEY_OUT)
+
+
+def _changing(name: str, outcomes, after, spark: SparkSession, source, out_dir: str | None) -> DataFrame:
+    t = tables(spark, source)
+    return publish(name, outcomes(spark, t), {"batches": lambda o: after(t.batches, o)}, out_dir)
+
+
+def update_batches(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply update_batch calls in order: a full overwrite of the descriptive fields. One outcome row
+    per distinct call."""
+    done = _changing("update-batches", update_batch_outcomes, batches_after_updates, spark, source, out_dir)
+    return done.select("call_id", "ts", "actor_id", "batch_id", "error_code", *MONEY_OUT)
 
 
-def update_batches(spark: SparkSession, source) -> DataFrame:
-    """Apply update_batch calls in order: a full overwrite of the descriptive fields. One outcome row per distinct call."""
-    return update_batch_outcomes(spark, source).select(*["call_id", "ts", "actor_id", "batch_id", "error_code", *MONEY_OUT])
+def close_batches(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply archive_batch and cancel_batch calls, from any status; tasks are untouched."""
+    return _changing("close-batches", close_batch_outcomes, batches_after_close, spark, source, out_dir)
+
+
+def reopen_batches(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply reopen_batch calls: active again at the chosen stage, completion time cleared."""
+    return _changing("reopen-batches", reopen_batch_outcomes, batches_after_reopen, spark, source, out_dir)
 
 
-def advance_stages(spark: SparkSession, source) -> DataFrame:
+def advance_stages(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     """Apply advance_stage calls per batch in (ts, call_id) order. One outcome row per distinct call."""
-    return advance_stage_outcomes(spark, source).select(*["call_id", "ts", "actor_id", "batch_id", "error_code", "open_tasks", "needs_force", "new_stage"])
+    done = _changing("advance-stages", advance_stage_outcomes, batches_after_stages, spark, source, out_dir)
+    return done.select("call_id", "ts", "actor_id", "batch_id", "error_code", "open_tasks", "needs_force", "new_stage")

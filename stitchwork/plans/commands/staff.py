@@ -15,6 +15,7 @@ from ...functions.domains import LANGUAGES, ROLES
 from ...sources.gateway import arg, arg_long, arg_whole, command_calls
 from ...sources.tables import tables
 from . import first_error, when_accepted
+from .publish import not_held, publish
 
 
 def _staff_args(c: DataFrame) -> DataFrame:
@@ -50,12 +51,6 @@ def create_employees_outcomes(t) -> DataFrame:
     return c.withColumn("error_code", err).withColumn("new_id", when_accepted(F.col("call_id"), "error_code"))
 
 
-def create_employees(spark: SparkSession, source) -> DataFrame:
-    """Validate create_employee calls; accepted staff join as active employees (id = call_id)."""
-    o = create_employees_outcomes(tables(spark, source))
-    return o.select("call_id", "ts", "actor_id", "phone", "error_code", "new_id")
-
-
 def new_employees(outcomes: DataFrame) -> DataFrame:
     ok = outcomes.where(F.col("error_code").isNull())
     return ok.select(F.col("call_id").alias("id"), F.col("a_name").alias("full_name"), "phone",
@@ -83,12 +78,6 @@ def update_employees_outcomes(t) -> DataFrame:
     return c.withColumn("error_code", err)
 
 
-def update_employees(spark: SparkSession, source) -> DataFrame:
-    """Validate update_employee calls in order; phones already taken are refused."""
-    o = update_employees_outcomes(tables(spark, source))
-    return o.select("call_id", "ts", "actor_id", "employee_id", "error_code")
-
-
 def employees_after_updates(employees: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each id as left by its last accepted edit; the PIN hash changes only with a long PIN."""
     ok = outcomes.where(F.col("error_code").isNull()).withColumn(
@@ -104,7 +93,7 @@ def employees_after_updates(employees: DataFrame, outcomes: DataFrame) -> DataFr
                       else F.col(c) for c in employees.columns])
 
 
-def set_employee_status(spark: SparkSession, source) -> DataFrame:
+def employee_status_outcomes(spark: SparkSession, source) -> DataFrame:
     """Validate dismiss_employee and reactivate_employee calls."""
     t = tables(spark, source)
     c = command_calls(t, ["dismiss_employee", "reactivate_employee"]).withColumn("employee_id", arg_long("id"))
@@ -137,7 +126,7 @@ def sessions_after_status(sessions: DataFrame, employees_next: DataFrame) -> Dat
     return sessions.join(gone, sessions["employee_id"] == gone["_gid"], "left_anti")
 
 
-def set_languages(spark: SparkSession, source) -> DataFrame:
+def language_outcomes(spark: SparkSession, source) -> DataFrame:
     """Validate set_my_lang calls: only ru, ky or en, exactly."""
     t = tables(spark, source)
     c = command_calls(t, ["set_my_lang"]).withColumn("lang", arg("lang"))
@@ -151,3 +140,34 @@ def employees_after_languages(employees: DataFrame, outcomes: DataFrame) -> Data
     x = employees.join(last, employees["id"] == last["_u"], "left")
     return x.select(*[F.coalesce(F.col("_lang"), F.col(c)).alias(c) if c == "lang" else F.col(c)
                       for c in employees.columns])
+
+
+def create_employees(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply create_employee calls: accepted staff join as active employees (id = call_id)."""
+    t = tables(spark, source)
+    done = publish("create-employees", create_employees_outcomes(t),
+                   {"employees_added": lambda o: not_held(new_employees(o), t.employees)}, out_dir)
+    return done.select("call_id", "ts", "actor_id", "phone", "error_code", "new_id")
+
+
+def update_employees(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply update_employee calls in order; phones already taken are refused."""
+    t = tables(spark, source)
+    done = publish("update-employees", update_employees_outcomes(t),
+                   {"employees": lambda o: employees_after_updates(t.employees, o)}, out_dir)
+    return done.select("call_id", "ts", "actor_id", "employee_id", "error_code")
+
+
+def set_employee_status(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply dismiss_employee and reactivate_employee calls; dismissed people's sessions end."""
+    t = tables(spark, source)
+    after = lambda o: employees_after_status(t.employees, o)
+    return publish("set-employee-status", employee_status_outcomes(spark, t),
+                   {"employees": after, "sessions": lambda o: sessions_after_status(t.sessions, after(o))}, out_dir)
+
+
+def set_languages(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply set_my_lang calls: each caller's language becomes the last valid one they chose."""
+    t = tables(spark, source)
+    return publish("set-languages", language_outcomes(spark, t),
+                   {"employees": lambda o: employees_after_languages(t.employees, o)}, out_dir)

@@ -8,9 +8,12 @@ from pyspark.sql import types as T
 
 from ...functions.domains import MANAGER_ROLES, TASK_STAGES
 from ...operators.fold import ordered_fold
+from ...session import scratch_path
 from ...sources.gateway import arg, arg_long, arg_number, arg_whole, command_calls
+from ...sources.sinks import write_table
 from ...sources.tables import tables
 from . import first_error, when_accepted
+from .publish import not_held, publish
 
 
 def create_task_outcomes(spark: SparkSession, source) -> DataFrame:
@@ -24,7 +27,7 @@ def create_task_outcomes(spark: SparkSession, source) -> DataFrame:
     rate = arg_number("rate")
     c = c.select("*", arg_long("batch_id").alias("batch_id"), arg_long("employee_id").alias("employee_id"),
                  arg("stage").alias("stage"), planned.alias("planned_quantity"), planned_bad.alias("_pbad"),
-                 rate.alias("_rate"), F.round(rate, 2).cast("decimal(14,2)").alias("rate_per_unit"))
+                 rate.alias("_rate"), F.round(rate, 2).try_cast("decimal(14,2)").alias("rate_per_unit"))
     b = t.batches.select(F.col("id").alias("_bid"))
     e = t.employees.select(F.col("id").alias("_eid"))
     c = c.join(b, c["batch_id"] == b["_bid"], "left").join(e, c["employee_id"] == e["_eid"], "left")
@@ -34,7 +37,8 @@ def create_task_outcomes(spark: SparkSession, source) -> DataFrame:
         (F.col("planned_quantity").isNull() & ~F.col("_pbad") | (F.col("planned_quantity") <= 0), "QTY_INVALID"),
         (F.col("_rate").isNull() | (F.col("_rate") < 0), "RATE_INVALID"),
         (F.col("_bid").isNull(), "NOT_FOUND"),
-        (F.col("_pbad") | ~F.col("stage").isin(*TASK_STAGES) | F.col("stage").isNull() | F.col("_eid").isNull(),
+        (F.col("_pbad") | ~F.col("stage").isin(*TASK_STAGES) | F.col("stage").isNull() | F.col("_eid").isNull()
+         | F.col("rate_per_unit").isNull(),
          "CONSTRAINT"),
     )
     return c.select("call_id", "ts", "actor_id", "batch_id", "employee_id", "stage", "planned_quantity",
@@ -59,7 +63,7 @@ def update_task_outcomes(spark: SparkSession, source) -> DataFrame:
     planned, planned_bad = arg_whole("planned_quantity")
     rate = arg_number("rate")
     c = c.select("*", arg_long("id").alias("task_id"), planned.alias("_plan"), planned_bad.alias("_pbad"),
-                 rate.alias("_rate"))
+                 rate.alias("_rate"), F.round(rate, 2).try_cast("decimal(14,2)").alias("_stored_rate"))
     tk = t.tasks.select(F.col("id").alias("_tid"), F.col("completed_quantity").alias("_done"),
                         F.col("status").alias("_st"))
     c = c.join(tk, c["task_id"] == tk["_tid"], "left")
@@ -67,19 +71,19 @@ def update_task_outcomes(spark: SparkSession, source) -> DataFrame:
         (F.col("_tid").isNull(), "NOT_FOUND"),
         (F.col("_plan") < F.col("_done"), "PLAN_BELOW_DONE"),
         (F.col("_rate") < 0, "RATE_INVALID"),
-        (F.col("_plan").isNull() | F.col("_rate").isNull() | (F.col("_plan") <= 0), "CONSTRAINT"),
+        (F.col("_plan").isNull() | F.col("_stored_rate").isNull() | (F.col("_plan") <= 0), "CONSTRAINT"),
     )
     c = c.withColumn("error", err)
     status = (F.when(F.col("_st") == "cancelled", "cancelled").when(F.col("_done") >= F.col("_plan"), "completed")
               .when(F.col("_done") > 0, "in_progress").otherwise("pending"))
     return c.select("call_id", "ts", "actor_id", "task_id", F.col("error").alias("error_code"),
                     when_accepted(F.col("_plan")).alias("planned_quantity"),
-                    when_accepted(F.round(F.col("_rate"), 2).cast("decimal(14,2)")).alias("rate_per_unit"),
+                    when_accepted(F.col("_stored_rate")).alias("rate_per_unit"),
                     when_accepted(status).alias("status_after"),
                     when_accepted(F.col("a")["size"]).alias("size"), when_accepted(F.col("a")["notes"]).alias("notes"))
 
 
-def cancel_tasks(spark: SparkSession, source) -> DataFrame:
+def cancel_task_outcomes(spark: SparkSession, source) -> DataFrame:
     """Validate cancel_task calls; accepted ones cancel the task whatever its status."""
     t = tables(spark, source)
     c = command_calls(t, ["cancel_task"]).withColumn("task_id", arg_long("id"))
@@ -108,8 +112,8 @@ def _work_step(done, row):
     return done, (row.call_id, False, done)
 
 
-def submit_work(spark: SparkSession, source) -> DataFrame:
-    """Book submit_work calls per task in (ts, call_id) order.
+def submit_work_outcomes(spark: SparkSession, source) -> DataFrame:
+    """Decide submit_work calls per task in (ts, call_id) order.
 
     An over-plan submission is rejected whole and uses no capacity: with plan 100, calls of 60,
     50, 40 give accept, QTY_OVER_PLAN, accept. Only calls that pass every other check reach the
@@ -131,6 +135,7 @@ def submit_work(spark: SparkSession, source) -> DataFrame:
         (F.col("_tid").isNull(), "TASK_NOT_FOUND"),
         ((F.col("actor_id") != F.col("_temp")) & ~F.col("actor_role").isin(*MANAGER_ROLES), "FORBIDDEN"),
         (F.col("_tst") == "cancelled", "TASK_CANCELLED"),
+        ((F.col("quantity") * F.col("_rate")).try_cast("decimal(16,2)").isNull(), "CONSTRAINT"),
     )
     c = c.withColumn("error", err)
     candidates = c.where(F.col("error").isNull()).select(
@@ -151,10 +156,10 @@ def submit_work(spark: SparkSession, source) -> DataFrame:
     folded = folded.select(F.col("call_id").alias("_fc"), "over_plan", "done_after")
     x = c.join(folded, c["call_id"] == folded["_fc"], "left")
     error = F.when(F.col("over_plan"), F.lit("QTY_OVER_PLAN")).otherwise(F.col("error"))
-    amount = (F.col("quantity") * F.col("_rate")).cast("decimal(16,2)")
+    amount = (F.col("quantity") * F.col("_rate")).try_cast("decimal(16,2)")
     return x.select("call_id", "ts", "actor_id", "task_id", "quantity", error.alias("error_code"),
                     F.when(error.isNull(), F.col("done_after")).alias("done_after"),
-                    F.when(error.isNull(), amount).alias("total_amount"))
+                    F.when(error.isNull(), amount).alias("total_amount"), "note")
 
 
 def booked_work(outcomes: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -164,7 +169,7 @@ def booked_work(outcomes: DataFrame, tasks: DataFrame) -> DataFrame:
                       F.col("rate_per_unit"))
     x = ok.join(tk, ok["task_id"] == tk["_tid"], "inner")
     return x.select(F.col("call_id").alias("id"), "task_id", "batch_id", "employee_id", "stage", "quantity",
-                    "rate_per_unit", "total_amount", F.lit(None).cast("string").alias("note"),
+                    "rate_per_unit", "total_amount", "note",
                     F.col("actor_id").alias("created_by"), F.col("ts").alias("created_at"))
 
 
@@ -200,11 +205,25 @@ def merge_task_snapshot(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
     return x.select(*cols)
 
 
-def task_snapshot_merge(spark: SparkSession, source) -> DataFrame:
-    """The next tasks snapshot after the accepted work submissions, one row per task."""
-    t = tables(spark, source)
-    merged = merge_task_snapshot(t.tasks, submit_work(spark, t))
-    return merged.select("id", "completed_quantity", "status", "completed_at", "updated_at")
+def tasks_after_updates(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The next tasks snapshot: each task as left by its last accepted update."""
+    last = outcomes.where(F.col("error_code").isNull()).groupBy(F.col("task_id").alias("_u")).agg(
+        F.max_by(F.struct("planned_quantity", "rate_per_unit", "status_after", "size", "notes", "ts"),
+                 F.struct("ts", "call_id")).alias("u"))
+    x = tasks.join(last, tasks["id"] == last["_u"], "left")
+    new = {"planned_quantity": "u.planned_quantity", "rate_per_unit": "u.rate_per_unit", "status": "u.status_after",
+           "size": "u.size", "notes": "u.notes", "updated_at": "u.ts"}
+    return x.select(*[F.when(F.col("_u").isNotNull(), F.col(new[c])).otherwise(F.col(c)).alias(c) if c in new
+                      else F.col(c) for c in tasks.columns])
+
+
+def tasks_after_cancel(tasks: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The next tasks snapshot with the named tasks cancelled."""
+    last = outcomes.where(F.col("error_code").isNull()).groupBy(F.col("task_id").alias("_u")).agg(F.max("ts").alias("_ts"))
+    x = tasks.join(last, tasks["id"] == last["_u"], "left")
+    new = {"status": F.lit("cancelled"), "updated_at": F.col("_ts")}
+    return x.select(*[F.when(F.col("_u").isNotNull(), new[c]).otherwise(F.col(c)).alias(c) if c in new
+                      else F.col(c) for c in tasks.columns])
 
 
 def task_completed_messages(outcomes: DataFrame, t) -> DataFrame:
@@ -223,11 +242,42 @@ def task_completed_messages(outcomes: DataFrame, t) -> DataFrame:
                         task=F.col("task_id"))
 
 
-def create_tasks(spark: SparkSession, source) -> DataFrame:
-    """Validate create_task calls; accepted ones become pending tasks (id = call_id). One outcome row per distinct call."""
-    return create_task_outcomes(spark, source).select(*["call_id", "ts", "actor_id", "batch_id", "employee_id", "stage", "planned_quantity", "rate_per_unit", "error_code"])
+def create_tasks(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply create_task calls: accepted ones are added as pending tasks. One outcome row per
+    distinct call."""
+    t = tables(spark, source)
+    done = publish("create-tasks", create_task_outcomes(spark, t), {"tasks_added": lambda o: not_held(new_tasks(o), t.tasks)}, out_dir)
+    return done.select("call_id", "ts", "actor_id", "batch_id", "employee_id", "stage", "planned_quantity", "rate_per_unit", "error_code")
+
+
+def update_tasks(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply update_task calls in order; status is re-derived from the stored quantities. One outcome
+    row per distinct call."""
+    t = tables(spark, source)
+    done = publish("update-tasks", update_task_outcomes(spark, t), {"tasks": lambda o: tasks_after_updates(t.tasks, o)}, out_dir)
+    return done.select("call_id", "ts", "actor_id", "task_id", "error_code", "planned_quantity", "rate_per_unit", "status_after")
+
+
+def cancel_tasks(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Apply cancel_task calls, whatever the task's status; booked pay stays. One outcome row per
+    distinct call."""
+    t = tables(spark, source)
+    return publish("cancel-tasks", cancel_task_outcomes(spark, t), {"tasks": lambda o: tasks_after_cancel(t.tasks, o)}, out_dir)
+
+
+def submit_work(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Book submit_work calls: accepted ones are appended to the pay ledger, the tasks advance, and
+    admins get a message for each. One outcome row per distinct call."""
+    t = tables(spark, source)
+    done = publish("submit-work", submit_work_outcomes(spark, t), {
+        "work_records_added": lambda o: not_held(booked_work(o, t.tasks), t.work_records),
+        "tasks": lambda o: merge_task_snapshot(t.tasks, o),
+        "notifications_added": lambda o: task_completed_messages(o, t)}, out_dir)
+    return done.drop("note")
 
 
-def update_tasks(spark: SparkSession, source) -> DataFrame:
-    """Validate update_task calls in order; status is re-derived from the stored quantities. One outcome row per distinct call."""
-    return update_task_outcomes(spark, source).select(*["call_id", "ts", "actor_id", "task_id", "error_code", "planned_quantity", "rate_per_unit", "status_after"])
+def task_snapshot_merge(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Write the next tasks snapshot after the accepted work submissions, one row per task."""
+    t = tables(spark, source)
+    merged = write_table(merge_task_snapshot(t.tasks, submit_work_outcomes(spark, t)), out_dir or scratch_path(spark, "tasks"))
+    return merged.select("id", "completed_quantity", "status", "completed_at", "updated_at")

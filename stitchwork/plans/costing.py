@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.money import fabric_costs, ratio, total, zero
+from ..functions.money import fabric_costs, ratio, sum_or_zero, total, zero
 from ..operators.ledger import distinct_ledger
 from ..sources.tables import tables
 
@@ -65,6 +65,26 @@ def batch_cost(spark: SparkSession, source) -> DataFrame:
     return batch_cost_of(t.batches, t.expenses, t.work_records)
 
 
+def monthly_results(spark: SparkSession, source) -> DataFrame:
+    """The factory's result by month: revenue and cost of the batches completed in it, less the
+    overhead that no batch carries."""
+    t = tables(spark, source)
+    none, nobody = zero(), F.lit(0).cast("long")
+    done = t.batches.where(F.col("completed_at").isNotNull()).select(
+        F.col("id").alias("batch_id"), F.trunc("completed_at", "month").alias("month"))
+    batches = (batch_cost(spark, t).join(done, "batch_id")
+               .groupBy("month").agg(F.count(F.lit(1)).alias("batches"), F.count_if(F.col("revenue").isNull()).alias("unpriced"),
+                                     sum_or_zero(F.col("revenue")).alias("revenue"), sum_or_zero(F.col("total_cost")).alias("cost"))
+               .withColumn("overhead", none))
+    overhead = (t.expenses.where(F.col("batch_id").isNull()).groupBy(F.trunc("date", "month").alias("month"))
+                .agg(sum_or_zero(total("amount")).alias("overhead"))
+                .select("month", nobody.alias("batches"), nobody.alias("unpriced"), none.alias("revenue"), none.alias("cost"), "overhead"))
+    out = batches.unionByName(overhead).groupBy("month").agg(
+        F.sum("batches").alias("batches"), F.sum("unpriced").alias("unpriced"),
+        *[sum_or_zero(F.col(c)).alias(c) for c in ["revenue", "cost", "overhead"]])
+    return out.withColumn("result", total(F.col("revenue") - F.col("cost") - F.col("overhead")))
+
+
 # Columns that only the current batch layout has.
 _NEW_LAYOUT_ONLY = ["fabric_unit", "fabric_price_usd", "usd_rate", "fabric_cost_usd"]
 

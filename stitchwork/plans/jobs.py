@@ -2,8 +2,7 @@
 audit, derived messages and the daily replay of every kind of write call.
 
 Jobs write into an output folder they are given (by default a new folder under the cluster's
-shared ``spark.checkpoint.dir``). Each table is a whole-folder write, and appends skip keys
-already present, so a rerun after a failure produces the same files and books nothing twice.
+shared ``spark.checkpoint.dir``), which must not hold an earlier run: nothing is overwritten.
 Written tables are read back for later steps, which also cuts long lineages.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.gateway import CALL_FUNCTIONS, checked_calls, distinct_calls
-from ..sources.sinks import append_new, export_json, write_table
+from ..sources.sinks import export_json, write_table
 from ..sources.tables import tables
 from . import access, inbox, payroll, quality
 from .commands import batches, money, staff, tasks
@@ -47,24 +46,13 @@ def ingest_calls(spark: SparkSession, source, out_dir: str | None = None) -> Dat
                                          "actor_role", "error_code", "a"), f"{out_dir}/checked")
     checked.where(F.col("error_code") == "BAD_ARGS").select("call_id", "ts", "fn", "args", F.col("error_code")
                                                              .alias("reason")) \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        .write.parquet(f"{out_dir}/quarantine")
     (checked.where(F.col("error_code").isNull() & F.col("fn").isin(*CALL_FUNCTIONS))
      .select("call_id", "ts", "actor_id", "actor_role", "fn", "a")
-     .write.mode("overwrite").partitionBy("fn").parquet(f"{out_dir}/commands"))
+     .write.partitionBy("fn").parquet(f"{out_dir}/commands"))
     return checked.select("call_id", "ts", "fn", "actor_id", "actor_role", "error_code", "n_delivered")
 
 
-def book_work(spark: SparkSession, source, out_dir: str) -> DataFrame:
-    """Book submit_work calls: append accepted ones to the ledger (by call_id, so a rerun books
-    nothing twice), write the next tasks snapshot and one task_completed message per booking."""
-    t = tables(spark, source)
-    outcomes = write_table(tasks.submit_work(spark, t), f"{out_dir}/outcomes")
-    append_new(tasks.booked_work(outcomes, t.tasks), f"{out_dir}/work_records_appended", "id")
-    write_table(tasks.merge_task_snapshot(t.tasks, outcomes), f"{out_dir}/tasks")
-    write_table(tasks.task_completed_messages(outcomes, t), f"{out_dir}/messages")
-    return outcomes
-
-
 def data_quality_audit_job(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
     return quality.run_audit(spark, source, out_dir or scratch_path(spark, "audit"))
 
@@ -120,7 +108,7 @@ def derive_messages(t, outcomes: dict[str, DataFrame]) -> DataFrame:
         yes = o.where(F.col("action").isin("approve", "paid"))
         no = o.where(F.col("action") == "reject")
         parts += [msg(yes, "advance_approved", F.concat(F.lit("Advance approved: "),
-                                                         F.coalesce(F.col("paid_amount").cast("string"), F.lit(""))),
+                                                         F.coalesce(F.col("request_amount").cast("string"), F.lit(""))),
                       person=F.col("requester_id"), request=F.col("request_id")),
                   msg(no, "advance_rejected", F.lit("Advance rejected"), person=F.col("requester_id"),
                       request=F.col("request_id"))]
@@ -141,7 +129,7 @@ def derive_notifications(spark: SparkSession, source) -> DataFrame:
         "create_batches": batches.create_batch_outcomes(spark, t),
         "advance_stages": batches.advance_stage_outcomes(spark, t),
         "create_tasks": tasks.create_task_outcomes(spark, t),
-        "submit_work": tasks.submit_work(spark, t),
+        "submit_work": tasks.submit_work_outcomes(spark, t),
         "create_payments": money.create_payment_outcomes(spark, t),
         "create_advance_requests": money.create_advance_request_outcomes(spark, t),
         "resolve_advance_requests": money.resolve_advance_request_outcomes(spark, t),
@@ -178,10 +166,10 @@ def daily_command_replay(spark: SparkSession, source, day: str | None = None, ou
     emp = t.employees.unionByName(staff.new_employees(o))
     o = step("update_employees", staff.update_employees_outcomes(t.with_tables(employees=emp)))
     emp = staff.employees_after_updates(emp, o)
-    o = step("set_employee_status", staff.set_employee_status(spark, t.with_tables(employees=emp)))
+    o = step("set_employee_status", staff.employee_status_outcomes(spark, t.with_tables(employees=emp)))
     emp = staff.employees_after_status(emp, o)
     sessions = staff.sessions_after_status(t.sessions, emp)
-    o = step("set_languages", staff.set_languages(spark, t.with_tables(employees=emp)))
+    o = step("set_languages", staff.language_outcomes(spark, t.with_tables(employees=emp)))
     emp = step("employees", staff.employees_after_languages(emp, o))
     t = t.with_tables(employees=emp, sessions=step("sessions", sessions))
 
@@ -189,35 +177,25 @@ def daily_command_replay(spark: SparkSession, source, day: str | None = None, ou
     bat = t.batches.unionByName(batches.new_batches(outcomes["create_batches"]))
     o = step("update_batches", batches.update_batch_outcomes(spark, t.with_tables(batches=bat)))
     bat = batches.batches_after_updates(bat, o)
-    o = step("close_batches", batches.close_batches(spark, t.with_tables(batches=bat)))
+    o = step("close_batches", batches.close_batch_outcomes(spark, t.with_tables(batches=bat)))
     bat = batches.batches_after_close(bat, o)
-    o = step("reopen_batches", batches.reopen_batches(spark, t.with_tables(batches=bat)))
+    o = step("reopen_batches", batches.reopen_batch_outcomes(spark, t.with_tables(batches=bat)))
     bat = step("batches", batches.batches_after_reopen(bat, o))
     t = t.with_tables(batches=bat)
 
     outcomes["create_tasks"] = step("create_tasks", tasks.create_task_outcomes(spark, t))
     tk = t.tasks.unionByName(tasks.new_tasks(outcomes["create_tasks"]))
     o = step("update_tasks", tasks.update_task_outcomes(spark, t.with_tables(tasks=tk)))
-    upd = o.where(F.col("error_code").isNull()).groupBy(F.col("task_id").alias("_u")).agg(
-        F.max_by(F.struct("planned_quantity", "rate_per_unit", "status_after", "size", "notes", "ts"),
-                 F.struct("ts", "call_id")).alias("u"))
-    x = tk.join(upd, tk["id"] == upd["_u"], "left")
-    repl = {"planned_quantity": "u.planned_quantity", "rate_per_unit": "u.rate_per_unit", "status": "u.status_after",
-            "size": "u.size", "notes": "u.notes", "updated_at": "u.ts"}
-    tk = x.select(*[F.when(F.col("_u").isNotNull(), F.col(repl[c])).otherwise(F.col(c)).alias(c) if c in repl
-                    else F.col(c) for c in tk.columns])
-    o = step("cancel_tasks", tasks.cancel_tasks(spark, t.with_tables(tasks=tk)))
-    cancelled = o.where(F.col("error_code").isNull()).select(F.col("task_id").alias("_c")).distinct()
-    tk = tk.join(cancelled, tk["id"] == cancelled["_c"], "left").select(
-        *[F.when(F.col("_c").isNotNull(), F.lit("cancelled")).otherwise(F.col(c)).alias(c) if c == "status"
-          else F.col(c) for c in tk.columns])
+    tk = tasks.tasks_after_updates(tk, o)
+    o = step("cancel_tasks", tasks.cancel_task_outcomes(spark, t.with_tables(tasks=tk)))
+    tk = tasks.tasks_after_cancel(tk, o)
     tk = step("tasks_before_work", tk)
     t = t.with_tables(tasks=tk)
 
     outcomes["advance_stages"] = step("advance_stages", batches.advance_stage_outcomes(spark, t))
     t = t.with_tables(batches=step("batches_after_stages",
                                    batches.batches_after_stages(t.batches, outcomes["advance_stages"])))
-    outcomes["submit_work"] = step("submit_work", tasks.submit_work(spark, t))
+    outcomes["submit_work"] = step("submit_work", tasks.submit_work_outcomes(spark, t))
     ledger = t.work_records.unionByName(tasks.booked_work(outcomes["submit_work"], t.tasks))
     t = t.with_tables(tasks=step("tasks", tasks.merge_task_snapshot(t.tasks, outcomes["submit_work"])),
                       work_records=step("work_records", ledger))
@@ -236,7 +214,7 @@ def daily_command_replay(spark: SparkSession, source, day: str | None = None, ou
                               money.requests_after_resolution(reqs, outcomes["resolve_advance_requests"])),
         expenses=step("expenses", t.expenses.unionByName(money.new_expenses(outcomes["create_expenses"]))))
 
-    marks = step("mark_read", inbox.mark_read(spark, t))
+    marks = step("mark_read", inbox.first_marks(t.notifications, inbox.mark_calls(t)))
     notes = inbox.notifications_after_marks(t.notifications, marks).unionByName(derive_messages(t, outcomes))
     step("notifications", notes)
     rows = [spark.read.parquet(f"{out_dir}/{i:02d}-{name}").select(F.lit(name).alias("table"),

@@ -12,7 +12,7 @@ than any other in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import sum_or_zero, total, zero
@@ -153,3 +153,27 @@ def salary_statements(spark: SparkSession, source) -> DataFrame:
         "employee_id", "full_name", "role", "status", *BALANCE_COLUMNS,
         F.coalesce(F.col("work"), F.array().cast(work_t)).alias("work"),
         F.coalesce(F.col("payments"), F.array().cast(pay_t)).alias("payments"))
+
+
+def monthly_pay_ledger(spark: SparkSession, source) -> DataFrame:
+    """Each employee's pay account by month of activity: owed at the start, earned, paid out, and
+    owed at the end, which opens their next row."""
+    t = tables(spark, source)
+    none = zero()
+    work = (distinct_ledger(t.work_records.select("id", "employee_id", "total_amount", "created_at"))
+            .groupBy("employee_id", F.trunc("created_at", "month").alias("month"))
+            .agg(F.sum(total("total_amount")).alias("accrued"))
+            .select("employee_id", "month", "accrued", none.alias("paid"), none.alias("bonus"), none.alias("penalty")))
+    kind = lambda *types: F.sum(F.when(F.col("type").isin(*types), total("amount")).otherwise(zero()))
+    pays = (t.payments.groupBy("employee_id", F.trunc("date", "month").alias("month"))
+            .agg(kind("salary", "advance").alias("paid"), kind("bonus").alias("bonus"), kind("penalty").alias("penalty"))
+            .select("employee_id", "month", none.alias("accrued"), "paid", "bonus", "penalty"))
+    months = work.unionByName(pays).groupBy("employee_id", "month").agg(
+        *[sum_or_zero(F.col(c)).alias(c) for c in ["accrued", "paid", "bonus", "penalty"]])
+    known = t.employees.select(F.col("id").alias("employee_id"))
+    change = total(F.col("accrued") + F.col("bonus") - F.col("penalty") - F.col("paid"))
+    # A person has one row a month, so a whole account is a short list.
+    so_far = Window.partitionBy("employee_id").orderBy("month")
+    out = months.join(known, "employee_id", "left_semi").withColumn("closing", total(F.sum(change).over(so_far)))
+    return out.select("employee_id", "month", total(F.col("closing") - change).alias("opening"),
+                      "accrued", "paid", "bonus", "penalty", "closing")

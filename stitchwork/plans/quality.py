@@ -12,6 +12,7 @@ from ..functions.domains import (ADVANCE_STATUSES, BATCH_STAGES, BATCH_STATUSES,
                                  EXPENSE_CATEGORIES, NOTIFICATION_TYPES, PAYMENT_TYPES, ROLES, TASK_STAGES,
                                  TASK_STATUSES)
 from ..sources.schema import FACTORY_TABLES, REQUIRED, SCHEMAS
+from ..sources.sinks import write_table
 from ..sources.tables import tables
 
 # Enumerated columns per table and their allowed values.
@@ -92,13 +93,19 @@ def check_unique(spark: SparkSession, source) -> DataFrame:
 
 
 def reference_violations(t) -> DataFrame:
+    """References without a row to point at: one anti join for each table that is pointed at."""
     frames = []
-    for child, col, parent in FOREIGN_KEYS:
-        c = t[child].where(F.col(col).isNotNull()).select(
-            F.lit(child).alias("table"), F.lit(col).alias("column"),
-            F.col(key_column(child)).alias("id"), F.col(col).alias("ref"))
-        p = t[parent].select(F.col(key_column(parent)).alias("_pk"))
-        frames.append(c.join(p, c["ref"] == p["_pk"], "left_anti"))
+    for parent in dict.fromkeys(p for _, _, p in FOREIGN_KEYS):
+        columns: dict[str, list[str]] = {}
+        for child, col, to in FOREIGN_KEYS:
+            if to == parent:
+                columns.setdefault(child, []).append(col)
+        refs = _union([t[child].select(
+            F.lit(child).alias("table"), F.col(key_column(child)).alias("id"),
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("ref")) for c in cols])).alias("x"))
+            for child, cols in columns.items()]).select("table", "x.column", "id", "x.ref").where(F.col("ref").isNotNull())
+        known = t[parent].select(F.col(key_column(parent)).alias("_pk"))
+        frames.append(refs.join(known, refs["ref"] == known["_pk"], "left_anti"))
     return _union(frames).distinct()
 
 
@@ -132,27 +139,15 @@ def data_quality_audit(spark: SparkSession, source) -> DataFrame:
 
 
 def run_audit(spark: SparkSession, source, out_dir: str) -> DataFrame:
-    """The nightly audit job: writes the violations, quarantines bad rows and writes clean tables.
+    """The nightly audit job, writing to a new folder.
 
-    ``out_dir/violations`` holds the list; ``out_dir/quarantine/<table>`` the rows with a row
-    or reference violation plus the surplus copies of repeated keys; ``out_dir/clean/<table>``
-    the rest, one row per key. Each run writes whole folders (overwrite), so a rerun on the same
-    input produces the same files. Shared phones are reported but both holders stay clean.
+    ``out_dir/violations`` holds the list, ``out_dir/quarantine/<table>`` every row whose id has a
+    violation of any kind, and ``out_dir/clean/<table>`` the remaining rows.
     """
     t = tables(spark, source)
-    violations = audit_violations(t)
-    violations.write.mode("overwrite").parquet(f"{out_dir}/violations")
-    stored = spark.read.parquet(f"{out_dir}/violations")
+    stored = write_table(audit_violations(t), f"{out_dir}/violations")
     for name in FACTORY_TABLES:
-        key = key_column(name)
-        df = t[name]
-        bad_ids = (stored.where((F.col("table") == name) & F.col("kind").isin("row", "reference"))
-                   .select(F.col("id").alias("_bad")).distinct())
-        flagged = df.join(bad_ids, df[key].eqNullSafe(bad_ids["_bad"]), "left")
-        bad = flagged.where(F.col("_bad").isNotNull()).drop("_bad")
-        good = flagged.where(F.col("_bad").isNull()).drop("_bad")
-        kept = good.dropDuplicates([key]) if name != "employees" else good.dropDuplicates()
-        surplus = good.exceptAll(kept)
-        bad.unionByName(surplus).write.mode("overwrite").parquet(f"{out_dir}/quarantine/{name}")
-        kept.write.mode("overwrite").parquet(f"{out_dir}/clean/{name}")
+        bad = stored.where(F.col("table") == name).select(F.col("id").alias("_bad")).distinct()
+        for folder, how in (("quarantine", "left_semi"), ("clean", "left_anti")):
+            t[name].join(bad, t[name][key_column(name)].eqNullSafe(bad["_bad"]), how).write.parquet(f"{out_dir}/{folder}/{name}")
     return stored

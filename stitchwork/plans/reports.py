@@ -69,6 +69,13 @@ def _filtered_expenses(e: DataFrame, category: str | None, batch_id: int | None)
     return e
 
 
+def my_advance_requests(spark: SparkSession, source) -> DataFrame:
+    """Each employee's own advance requests with the admin's answer, newest first."""
+    out = number_rows(tables(spark, source).advance_requests, [F.col("created_at").desc_nulls_last(), F.col("id").asc()],
+                      part=newest_first("created_at"), by=["employee_id"])
+    return out.select("employee_id", "id", "amount", "comment", "status", "admin_comment", "created_at", "resolved_at", "pos")
+
+
 def list_expenses(spark: SparkSession, source, category: str | None = None, batch_id: int | None = None) -> DataFrame:
     """Expenses with batch names (overhead kept), optionally filtered; newest date first."""
     t = tables(spark, source)

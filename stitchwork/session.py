@@ -41,11 +41,13 @@ def build_session(master: str | None = None, app_name: str = "stitchwork",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when it is unset (local runs and tests) is a fresh
-    local folder created and registered, so that a cluster never writes to machine-local disk.
+    Read from ``spark.checkpoint.dir``. A local run without it gets a fresh local folder; on a
+    cluster it must be set, as other machines cannot read a local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         path = tempfile.mkdtemp(prefix="stitchwork-")
         spark.sparkContext.setCheckpointDir(path)
     return path

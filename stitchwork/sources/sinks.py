@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 
 def export_json(df: DataFrame, path: str) -> None:
     """Write rows as JSON documents (one per line), keeping null fields; empty lists stay []."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.option("ignoreNullFields", "false").json(path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a snapshot folder (whole-folder overwrite, so a rerun writes the same rows) and
-    return it read back, which also cuts the lineage for later steps."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a table to a folder that does not exist yet and return it read back, which also cuts the lineage for later steps."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -24,7 +23,9 @@ def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
     try:
         existing = spark.read.parquet(path).select(key)
         fresh = df.join(existing, key, "left_anti")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         fresh = df
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)

@@ -8,6 +8,7 @@ Nothing is read until a query needs it, and Catalyst prunes the columns each que
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,18 +71,16 @@ def tables(spark: SparkSession, source) -> Tables:
 
 
 def load_tables(spark: SparkSession, source) -> DataFrame:
-    """Typed scan of the nine factory tables: one row per table with its row count.
+    """One row per factory table: its rows, and how many of them hold a value in each column.
 
-    The typed DataFrames themselves are available from ``tables(spark, path)``; this query
-    touches every table so that a schema mismatch or unreadable file fails here.
+    Every column is read in its declared type, so a column stored in another type fails here, and
+    an absent one shows its default.
     """
     t = tables(spark, source)
-    parts = [t[name].select(F.lit(name).alias("table"), F.lit(len(SCHEMAS[name])).alias("columns"))
-             for name in FACTORY_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("table", "columns").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [t[name].agg(F.count(F.lit(1)).alias("rows"), F.create_map(*[
+        x for c in SCHEMAS[name].fieldNames() for x in (F.lit(c), F.count(c))]).alias("filled")).select(F.lit(name).alias("table"), "rows", "filled")
+        for name in FACTORY_TABLES]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_stream(spark: SparkSession, location: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..plans.commands.tasks import booked_work, submit_work
+from ..plans.commands.tasks import booked_work, submit_work_outcomes
 from ..session import scratch_path
 from ..sources.schema import SCHEMAS
 from ..sources.sinks import append_new
@@ -50,7 +50,7 @@ class WorkBooking:
         touched = calls.select("task_id").distinct()
         relevant = hist.join(touched, hist["task_id"].eqNullSafe(touched["task_id"]), "left_semi")
         raw = relevant.select(*SCHEMAS["rpc_calls"].fieldNames())
-        outcomes = submit_work(self.spark, self.t.with_tables(rpc_calls=raw))
+        outcomes = submit_work_outcomes(self.spark, self.t.with_tables(rpc_calls=raw))
         outcomes.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.root}/outcomes/batch={batch_id}")
         horizon = hist.agg(F.max("ts")).first()[0]

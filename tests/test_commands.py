@@ -86,7 +86,7 @@ def test_over_plan_submission_uses_no_capacity(spark):
     calls = spark.createDataFrame(rows, "call_id bigint, ts string, token bigint, fn string, args string") \
         .selectExpr("call_id", "cast(ts as timestamp) ts", "token", "fn", "args")
     t = Tables(spark, None, {"employees": emp, "sessions": ses, "tasks": tk, "rpc_calls": calls})
-    got = {r.call_id: (r.error_code, r.done_after) for r in tasks.submit_work(spark, t).collect()}
+    got = {r.call_id: (r.error_code, r.done_after) for r in tasks.submit_work_outcomes(spark, t).collect()}
     assert got == {1: (None, 60), 2: ("QTY_OVER_PLAN", None), 3: (None, 100), 4: ("QTY_OVER_PLAN", None)}
 
 

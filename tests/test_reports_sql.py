@@ -1,6 +1,6 @@
 import pytest
 
-from stitchwork.plans import costing, production, reference_sql, reports
+from stitchwork.plans import costing, payroll, production, reference_sql, reports
 
 from .helpers import assert_matches_sql
 
@@ -28,6 +28,9 @@ QUERIES = {
     "recent_batches": reports.recent_batches,
     "recent_work": reports.recent_work,
     "recent_advances": reports.recent_advances,
+    "my_advance_requests": reports.my_advance_requests,
+    "monthly_results": costing.monthly_results,
+    "monthly_pay_ledger": payroll.monthly_pay_ledger,
     "localize_report": reports.localize_report,
 }
 
