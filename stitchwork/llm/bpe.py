@@ -33,7 +33,7 @@ from stitchwork.llm import corpus
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
-KEPT_PIECES = 150_000
+KEPT_PIECES = 300_000
 KEPT_PAIRS = 150_000
 TEXT_BYTES = 4 << 20
 
