@@ -1,10 +1,10 @@
 """A quality classifier trained on the combined votes of heuristic labellers.
 
 Simple labellers each look for one sign of a bad document: symbols, tables, shouting, stuttering,
-abusive words. They overlap and err. Expectation-maximisation over all documents estimates how often each
-fires on bad and on good ones, and so how likely each document is bad given who fired. Those
-probabilities are the labels on which a linear scorer over hashed words is trained; the scorer
-decides.
+abusive words. They overlap and err. Expectation-maximisation over all documents estimates how often
+each fires on good ones and on each kind of bad ones, and so how likely each document is bad given
+who fired. Those probabilities are the labels on which a linear scorer over hashed words is trained;
+the scorer decides.
 
 The labellers' lists of abusive words start from common English insults. Words in other languages are
 added from a sample of documents that people marked as toxic or not, bounded by ``MARKED_DOCS``.
@@ -34,6 +34,8 @@ FEATURES = 1 << 18
 TEXT_BYTES = 8 << 20
 # Labellers are taken to fire on at most this share of good documents.
 FALSE_ALARMS = 0.005
+# And on at least this share of the kind of bad documents that they are for.
+LEAST_HITS = 0.3
 MARKED_DOCS = 20_000
 # A word counts as abusive if so many marked documents with it are toxic, and this share of them.
 LEAST_TOXIC, TOXIC_SHARE = 5, 0.9
@@ -41,6 +43,8 @@ LEAST_TOXIC, TOXIC_SHARE = 5, 0.9
 NAMES = ["idiot", "moron", "loser", "clown", "scum", "imbecile", "cretin", "jerk", "creep", "bastard"]
 TAUNTS = ["stupid", "pathetic", "worthless", "disgusting", "trash", "dumb", "ugly", "filthy", "garbage"]
 LABELLERS = ["symbols", "table", "shouting", "exclaiming", "stuttering", "monotonous", "names", "taunts", "abuse"]
+# Kinds of bad documents, by the labellers that tend to fire on them.
+KINDS = [["symbols"], ["table"], ["shouting", "exclaiming"], ["stuttering", "monotonous"], ["names", "taunts", "abuse"]]
 
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b"%$#*&|<>{}~^=+\\@")] = True
@@ -111,18 +115,23 @@ def signs(texts: pa.Array, abusive: tuple[np.ndarray, np.ndarray]) -> tuple[np.n
 def learn_labels(patterns: np.ndarray, counts: np.ndarray, steps: int = 300) -> np.ndarray:
     """Probability of being bad for each distinct pattern of signs, given how many documents show it.
 
-    The labellers' rates on either kind of document are estimated together with the probabilities.
+    The labellers' rates on good documents and on each kind of bad ones are estimated together with
+    the probabilities. A document without the usual signs of one kind may still be of another.
     """
-    fires = np.stack([np.full(patterns.shape[1], 0.3), np.full(patterns.shape[1], FALSE_ALARMS / 2)])
-    share = np.array([0.1, 0.9])
+    kinds = np.array([[name in kind for name in LABELLERS] for kind in KINDS])
+    fires = np.vstack([np.full(len(LABELLERS), FALSE_ALARMS / 2), np.where(kinds, 0.5, 0.02)])
+    # A kind that no document shows must not come to stand for documents without signs.
+    lowest = np.vstack([np.full(len(LABELLERS), 1e-5), np.where(kinds, LEAST_HITS, 1e-5)])
+    highest = np.vstack([np.full(len(LABELLERS), FALSE_ALARMS), np.full(kinds.shape, 0.95)])
+    share = np.array([0.9, *[0.1 / len(KINDS)] * len(KINDS)])
     for _ in range(steps):
         each = np.log(share)[:, None] + np.log(fires) @ patterns.T + np.log(1 - fires) @ (1 - patterns.T)
         each = np.exp(each - each.max(axis=0))
         each /= each.sum(axis=0)
         mass = each * counts
-        share = (mass.sum(axis=1) + 1) / (counts.sum() + 2)
-        fires = np.clip((mass @ patterns + 0.01) / (mass.sum(axis=1)[:, None] + 1), 1e-5, [[0.95], [FALSE_ALARMS]])
-    return each[0]
+        share = (mass.sum(axis=1) + 1) / (counts.sum() + len(share))
+        fires = np.clip((mass @ patterns + 0.01) / (mass.sum(axis=1)[:, None] + 1), lowest, highest)
+    return 1 - each[0]
 
 
 def _features(fired: np.ndarray, codes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
