@@ -193,6 +193,15 @@ def batches_after_reopen(batches: DataFrame, outcomes: DataFrame) -> DataFrame:
                       else F.col(c) for c in batches.columns])
 
 
+def batches_after_status_calls(batches: DataFrame, closed: DataFrame, reopened: DataFrame) -> DataFrame:
+    """The next batches snapshot after closing and reopening calls: each batch's last call decides."""
+    last = closed.where(F.col("error_code").isNull()).groupBy("batch_id").agg(F.max(F.struct("ts", "call_id")).alias("_closed"))
+    x = reopened.join(last, "batch_id", "left")
+    undone = F.coalesce(F.struct("ts", "call_id") < F.col("_closed"), F.lit(False))
+    earlier = batches_after_reopen(batches, x.where(undone))
+    return batches_after_reopen(batches_after_close(earlier, closed), x.where(~undone))
+
+
 _STAGE_OUT = T.StructType([
     T.StructField("call_id", T.LongType()),
     T.StructField("error", T.StringType()),

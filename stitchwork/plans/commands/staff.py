@@ -126,6 +126,24 @@ def sessions_after_status(sessions: DataFrame, employees_next: DataFrame) -> Dat
     return sessions.join(gone, sessions["employee_id"] == gone["_gid"], "left_anti")
 
 
+def session_ends(calls: DataFrame, sessions: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """When each session was ended, by its logout or its owner's dismissal: token and ended, a
+    struct of ts and call_id. ``outcomes`` are those of dismissals and reactivations."""
+    gone = outcomes.where(F.col("error_code").isNull() & (F.col("status_after") == "dismissed"))
+    gone = gone.select("ts", "call_id", "employee_id").join(
+        sessions.select("token", "employee_id", "created_at"), "employee_id").where("created_at <= ts")
+    left = calls.where((F.col("fn") == "logout") & F.col("token").isNotNull())
+    return (gone.select("token", "ts", "call_id").unionByName(left.select("token", "ts", "call_id"))
+            .groupBy("token").agg(F.min(F.struct("ts", "call_id")).alias("ended")))
+
+
+def calls_in_session(calls: DataFrame, ends: DataFrame) -> DataFrame:
+    """The calls, without their token where its session had ended by then. Earlier calls keep it."""
+    after = F.struct("ts", "call_id") > F.col("ended")
+    token = F.when(~F.coalesce(after, F.lit(False)), F.col("token"))
+    return calls.join(ends, "token", "left").withColumn("token", token).select(*calls.columns)
+
+
 def language_outcomes(spark: SparkSession, source) -> DataFrame:
     """Validate set_my_lang calls: only ru, ky or en, exactly."""
     t = tables(spark, source)

@@ -162,6 +162,21 @@ def submit_work_outcomes(spark: SparkSession, source) -> DataFrame:
                     F.when(error.isNull(), amount).alias("total_amount"), "note")
 
 
+def submit_work_outcomes_around(spark: SparkSession, source, cancels: DataFrame) -> DataFrame:
+    """Decide submit_work calls when tasks are cancelled in between: those before their task's
+    cancellation count, later ones are refused. ``source`` holds the tasks as before ``cancels``."""
+    t = tables(spark, source)
+    first = (cancels.where(F.col("error_code").isNull()).groupBy(F.col("task_id").alias("_cancelled"))
+             .agg(F.min(F.struct("ts", "call_id")).alias("_at")))
+    named = F.expr("try_cast(from_json(args, 'map<string,string>')['task_id'] AS BIGINT)")
+    calls = t.rpc_calls.where(F.col("fn") == "submit_work")
+    late = F.coalesce(F.struct("ts", "call_id") > F.col("_at"), F.lit(False))
+    marked = calls.withColumn("_task", named).join(first, F.col("_task") == F.col("_cancelled"), "left").withColumn("_late", late)
+    before = t.with_tables(rpc_calls=marked.where(~F.col("_late")).select(*calls.columns))
+    after = t.with_tables(rpc_calls=marked.where("_late").select(*calls.columns), tasks=tasks_after_cancel(t.tasks, cancels))
+    return submit_work_outcomes(spark, before).unionByName(submit_work_outcomes(spark, after))
+
+
 def booked_work(outcomes: DataFrame, tasks: DataFrame) -> DataFrame:
     """Accepted submissions as ledger rows: id = call_id, at the task's employee, stage and rate."""
     ok = outcomes.where(F.col("error_code").isNull())

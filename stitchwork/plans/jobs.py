@@ -146,8 +146,10 @@ def daily_command_replay(spark: SparkSession, source, day: str | None = None, ou
     """Apply one day's calls of every kind to produce the next snapshot of every table.
 
     Each kind of call is one job against the snapshot the previous job wrote (staff, then
-    batches, tasks, stage moves, work, money, reads), so roles, phones and statuses come from
-    the snapshot at the start of each step. Returns one row per written table with its row count.
+    batches, tasks, stage moves, work, money, reads). Where one kind undoes what another needs, time
+    decides: a dismissal or logout refuses only later calls, a cancelled task keeps the work
+    submitted before, and the last of a batch's closing and reopening calls sets its status.
+    Returns one row per written table with its row count.
     Defaults to the last day in the log.
     """
     out_dir = out_dir or scratch_path(spark, "daily-replay")
@@ -164,40 +166,44 @@ def daily_command_replay(spark: SparkSession, source, day: str | None = None, ou
     outcomes: dict[str, DataFrame] = {}
     o = step("create_employees", staff.create_employees_outcomes(t))
     emp = t.employees.unionByName(staff.new_employees(o))
+    moved = step("set_employee_status", staff.employee_status_outcomes(spark, t.with_tables(employees=emp)))
+    ends = step("session_ends", staff.session_ends(t.rpc_calls, t.sessions, moved))
+    t = t.with_tables(rpc_calls=step("calls_in_session", staff.calls_in_session(t.rpc_calls, ends)))
     o = step("update_employees", staff.update_employees_outcomes(t.with_tables(employees=emp)))
-    emp = staff.employees_after_updates(emp, o)
-    o = step("set_employee_status", staff.employee_status_outcomes(spark, t.with_tables(employees=emp)))
-    emp = staff.employees_after_status(emp, o)
-    sessions = staff.sessions_after_status(t.sessions, emp)
-    o = step("set_languages", staff.language_outcomes(spark, t.with_tables(employees=emp)))
-    emp = step("employees", staff.employees_after_languages(emp, o))
-    t = t.with_tables(employees=emp, sessions=step("sessions", sessions))
+    emp = step("employees_before_status", staff.employees_after_updates(emp, o))
+    t = t.with_tables(employees=emp)
+    o = step("set_languages", staff.language_outcomes(spark, t))
+    logins = t.login_attempts.where(F.to_date("ts") == F.lit(day).cast("date"))
+    logins = step("login_lockouts", access.login_outcomes(logins, emp))
+    final = access.employees_after_logins(staff.employees_after_languages(staff.employees_after_status(emp, moved), o), logins)
+    final = step("employees", final)
+    step("sessions", staff.sessions_after_status(t.sessions.join(ends, "token", "left_anti"), final))
 
     outcomes["create_batches"] = step("create_batches", batches.create_batch_outcomes(spark, t))
     bat = t.batches.unionByName(batches.new_batches(outcomes["create_batches"]))
     o = step("update_batches", batches.update_batch_outcomes(spark, t.with_tables(batches=bat)))
     bat = batches.batches_after_updates(bat, o)
-    o = step("close_batches", batches.close_batch_outcomes(spark, t.with_tables(batches=bat)))
-    bat = batches.batches_after_close(bat, o)
-    o = step("reopen_batches", batches.reopen_batch_outcomes(spark, t.with_tables(batches=bat)))
-    bat = step("batches", batches.batches_after_reopen(bat, o))
+    closed = step("close_batches", batches.close_batch_outcomes(spark, t.with_tables(batches=bat)))
+    reopened = step("reopen_batches", batches.reopen_batch_outcomes(spark, t.with_tables(batches=bat)))
+    bat = step("batches", batches.batches_after_status_calls(bat, closed, reopened))
     t = t.with_tables(batches=bat)
 
     outcomes["create_tasks"] = step("create_tasks", tasks.create_task_outcomes(spark, t))
     tk = t.tasks.unionByName(tasks.new_tasks(outcomes["create_tasks"]))
     o = step("update_tasks", tasks.update_task_outcomes(spark, t.with_tables(tasks=tk)))
     tk = tasks.tasks_after_updates(tk, o)
-    o = step("cancel_tasks", tasks.cancel_task_outcomes(spark, t.with_tables(tasks=tk)))
-    tk = tasks.tasks_after_cancel(tk, o)
     tk = step("tasks_before_work", tk)
     t = t.with_tables(tasks=tk)
+    cancels = step("cancel_tasks", tasks.cancel_task_outcomes(spark, t))
 
-    outcomes["advance_stages"] = step("advance_stages", batches.advance_stage_outcomes(spark, t))
+    outcomes["advance_stages"] = step("advance_stages", batches.advance_stage_outcomes(
+        spark, t.with_tables(tasks=tasks.tasks_after_cancel(tk, cancels))))
     t = t.with_tables(batches=step("batches_after_stages",
                                    batches.batches_after_stages(t.batches, outcomes["advance_stages"])))
-    outcomes["submit_work"] = step("submit_work", tasks.submit_work_outcomes(spark, t))
+    outcomes["submit_work"] = step("submit_work", tasks.submit_work_outcomes_around(spark, t, cancels))
     ledger = t.work_records.unionByName(tasks.booked_work(outcomes["submit_work"], t.tasks))
-    t = t.with_tables(tasks=step("tasks", tasks.merge_task_snapshot(t.tasks, outcomes["submit_work"])),
+    worked = tasks.merge_task_snapshot(t.tasks, outcomes["submit_work"])
+    t = t.with_tables(tasks=step("tasks", tasks.tasks_after_cancel(worked, cancels)),
                       work_records=step("work_records", ledger))
 
     outcomes["create_payments"] = step("create_payments", money.create_payment_outcomes(spark, t))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 
@@ -15,17 +14,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a table to a folder that does not exist yet and return it read back, which also cuts the lineage for later steps."""
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def append_new(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Append rows whose ``key`` is not yet in the table at ``path``; a rerun appends nothing."""
-    spark = df.sparkSession
-    try:
-        existing = spark.read.parquet(path).select(key)
-        fresh = df.join(existing, key, "left_anti")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        fresh = df
-    fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)

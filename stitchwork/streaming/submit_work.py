@@ -7,9 +7,8 @@ that arrives late or is delivered again therefore lands in its (ts, call_id) pla
 latest outcome of every call equals the batch booking over the same calls.
 
 Every write is a whole folder named by the micro-batch id, so a batch replayed after a restart
-overwrites its own output and nothing is booked twice. Ledger rows are appended by call id with
-an anti join, only for calls older than the lateness bound (their outcome can no longer change),
-and ``finish`` books the rest once the stream has been read to its end.
+overwrites its own output and nothing is booked twice. The ledger follows from the latest outcomes,
+so a late call that takes the capacity of an earlier accepted one also takes its pay.
 """
 
 from __future__ import annotations
@@ -20,11 +19,9 @@ from pyspark.sql import functions as F
 from ..plans.commands.tasks import booked_work, submit_work_outcomes
 from ..session import scratch_path
 from ..sources.schema import SCHEMAS
-from ..sources.sinks import append_new
+from ..sources.sinks import write_table
 from ..sources.tables import Tables, read_stream, table_path, tables
 
-LATENESS = "4 days"
-
 
 def read_calls_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """The gateway log as a stream, with its declared schema, in file order."""
@@ -47,16 +44,14 @@ class WorkBooking:
             "task_id", F.expr("try_cast(from_json(args, 'map<string,string>')['task_id'] AS BIGINT)"))
         calls.write.mode("overwrite").parquet(f"{self.root}/history/batch={batch_id}")
         hist = self.history().where(F.col("batch") <= batch_id)
-        touched = calls.select("task_id").distinct()
-        relevant = hist.join(touched, hist["task_id"].eqNullSafe(touched["task_id"]), "left_semi")
+        # Calls that name no task depend on no other call, so their history isn't needed.
+        touched = calls.select("task_id").where("task_id is not null").distinct()
+        relevant = hist.join(touched, "task_id", "left_semi").unionByName(
+            calls.where("task_id is null").withColumn("batch", F.lit(batch_id)))
         raw = relevant.select(*SCHEMAS["rpc_calls"].fieldNames())
         outcomes = submit_work_outcomes(self.spark, self.t.with_tables(rpc_calls=raw))
         outcomes.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").parquet(
             f"{self.root}/outcomes/batch={batch_id}")
-        horizon = hist.agg(F.max("ts")).first()[0]
-        if horizon is not None:
-            final = self.outcomes().where(F.col("ts") < F.lit(horizon) - F.expr(f"INTERVAL {LATENESS}"))
-            self._book(final)
 
     def outcomes(self) -> DataFrame:
         o = self.spark.read.parquet(f"{self.root}/outcomes")
@@ -64,14 +59,9 @@ class WorkBooking:
         return (o.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
                 .drop("_r", "batch"))
 
-    def _book(self, outcomes: DataFrame) -> None:
-        append_new(booked_work(outcomes, self.t.tasks), f"{self.root}/work_records_appended", "id")
-
-    def finish(self) -> DataFrame:
-        """After the whole input is read: book every remaining accepted call; return outcomes."""
-        out = self.outcomes()
-        self._book(out)
-        return out
+    def ledger(self) -> DataFrame:
+        """The ledger rows of all accepted calls so far."""
+        return booked_work(self.outcomes(), self.t.tasks)
 
 
 def run_stream_booking(spark: SparkSession, source, calls_path: str, root: str,
@@ -85,12 +75,14 @@ def run_stream_booking(spark: SparkSession, source, calls_path: str, root: str,
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
-    return booking.finish()
+    return booking.outcomes()
 
 
 def stream_submit_work(spark: SparkSession, source) -> DataFrame:
-    """Stream the gateway log of ``source`` through the booking; one outcome per call."""
+    """Stream the gateway log of ``source`` through the booking; one outcome per call.
+    The booked rows are written as a table beside the stream's state."""
     root = scratch_path(spark, "stream-submit-work")
     path = source.path if isinstance(source, Tables) else source
     out = run_stream_booking(spark, source, table_path(path, "rpc_calls"), root)
+    write_table(WorkBooking(spark, tables(spark, source), root).ledger(), f"{root}/work_records_added")
     return out.select("call_id", "ts", "actor_id", "task_id", "quantity", "error_code", "done_after", "total_amount")
