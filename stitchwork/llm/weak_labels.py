@@ -129,7 +129,7 @@ def learn_labels(patterns: np.ndarray, counts: np.ndarray, steps: int = 300) ->
         each = np.exp(each - each.max(axis=0))
         each /= each.sum(axis=0)
         mass = each * counts
-        share = (mass.sum(axis=1) + 1) / (counts.sum() + len(share))
+        share = (mass.sum(axis=1) + 0.1) / (counts.sum() + 0.1 * len(share))
         fires = np.clip((mass @ patterns + 0.01) / (mass.sum(axis=1)[:, None] + 1), lowest, highest)
     return 1 - each[0]
 
