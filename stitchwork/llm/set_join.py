@@ -14,8 +14,9 @@ components are then compared pair by pair. A bitmap of each set, whose differing
 the differing elements, rules most pairs out before their texts are fetched for the exact test.
 
 Defined cases: a text with fewer words than a run has its whole sequence as its one element; a null
-text or one without words is linked with nothing. Repeated rows are equal sets. Very long texts are
-taken whole. Sets are told apart by 64-bit digests. Other columns of the input are ignored.
+text or one without words is linked with nothing. A row without doc_id never names a component in
+which another row has one. Repeated rows are equal sets. Very long texts are taken whole. Sets are
+told apart by 64-bit digests. Other columns of the input are ignored.
 """
 
 from __future__ import annotations
@@ -319,12 +320,11 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
 
     rows = (profiles.select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
             .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "key"))))
-    first = rows.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     own = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
+    first = rows.where("n > 0").groupBy("component").agg(F.min(own("doc_id")).alias("component_id"))
     return (rows.join(first, "component", "left")
             .select(own("doc_id").alias("doc_id"), F.col("n").alias("n_shingles"),
-                    own("component_id").alias("known")).select(
-                        "doc_id", "n_shingles", F.coalesce("known", "doc_id").alias("component_id")))
+                    F.coalesce("component_id", own("doc_id")).alias("component_id")))
 
 
 def join_corpus(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,6 +57,13 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_a_copy_without_id_leaves_its_group_together(spark):
+    text = "one line that three rows of this made up table hold"
+    rows = [(None, text), (7, text), (3, text), (None, "alone")]
+    got = set_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, ((r.doc_id, r.component_id) for r in got))) == ["(3, 3)", "(7, 3)", "(None, 3)", "(None, None)"]
+
+
 def test_encoding_equals_tiktoken_and_decodes(docs, texts):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], bpe.RANKS), "rb") as file:
         ranks = file.read()
