@@ -32,6 +32,8 @@ from stitchwork.llm import corpus
 TRAINED_DOCS = 8_000
 FEATURES = 1 << 18
 TEXT_BYTES = 8 << 20
+# Words are counted as distinct within so many: over more, any text comes to repeat its words.
+WINDOW = 2000
 # Labellers are taken to fire on at most this share of good documents.
 FALSE_ALARMS = 0.005
 # And on at least this share of the kind of bad documents that they are for.
@@ -101,13 +103,15 @@ def signs(texts: pa.Array, abusive: tuple[np.ndarray, np.ndarray]) -> tuple[np.n
     upper[65:91], bang[33] = True, True
     again = np.zeros(len(codes), bool)
     again[1:] = (codes[1:] == codes[:-1]) & (owner[1:] == owner[:-1])
-    pairs = np.unique(owner * np.int64(1 << 32) + (codes >> np.uint64(33)).astype(np.int64))
-    distinct = np.bincount(pairs >> 32, minlength=len(texts)) / words
+    windows = -(-np.diff(offsets) // WINDOW)
+    window = (np.cumsum(windows) - windows)[owner] + (np.arange(len(codes)) - offsets[owner]) // WINDOW
+    pairs = np.unique(window * np.int64(1 << 32) + (codes >> np.uint64(33)).astype(np.int64))
+    distinct = np.bincount(np.repeat(np.arange(len(texts)), windows)[pairs >> 32], minlength=len(texts)) / words
     names, taunts = np.isin(codes, abusive[0]), np.isin(codes, abusive[1])
     insults = np.bincount(owner[names | taunts], minlength=len(texts))
     fired = np.stack([
         bytes_of(_MARKS) > 0.04, share(codes == corpus.word_codes(pa.array(["|"]))[0][0]) > 0.1,
-        bytes_of(upper) > 0.25, bytes_of(bang) > 0.02, share(again) > 0.15, (distinct < 0.3) & (words >= 20) & (words < 2000),
+        bytes_of(upper) > 0.25, bytes_of(bang) > 0.02, share(again) > 0.15, (distinct < 0.3) & (words >= 20),
         share(names) > 0, share(taunts) > 0, insults >= 2], axis=1)
     return fired, codes, owner
 

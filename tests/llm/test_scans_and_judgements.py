@@ -48,6 +48,15 @@ def test_fingerprints_follow_edits_and_tell_other_texts_apart(spark, tmp_path):
     assert np.mean([got[i]["near_next"] for i in range(59)]) < 0.05
 
 
+def test_monotonous_texts_are_seen_at_any_length():
+    line = [f"word{i}" for i in range(12)]
+    rnd = random.Random(7)
+    varied = " ".join(f"word{rnd.randrange(3000)}" for _ in range(50_000))
+    texts = [" ".join((line * 5000)[:n]) for n in (1999, 2000, 2001, 50_000)] + [varied, None, "one two"]
+    fired, _, _ = weak_labels.signs(pa.array(texts), weak_labels.abusive_words())
+    assert fired[:, weak_labels.LABELLERS.index("monotonous")].tolist() == [True] * 4 + [False] * 3
+
+
 def test_label_model_tells_kinds_apart_and_leaves_clean_documents():
     seen = {(): 900, ("symbols",): 40, ("table", "symbols"): 20, ("names", "taunts", "abuse"): 60}
     patterns = np.array([[float(name in signs) for name in weak_labels.LABELLERS] for signs in seen])
