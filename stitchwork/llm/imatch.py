@@ -7,7 +7,8 @@ subsets it touches and leaves the others, so the share of equal hashes tells how
 
 Long documents thin the lexicon by powers of two, so that a subset always holds few of their terms.
 A fingerprint has the hashes at two neighbouring degrees of thinning, so texts of similar length can
-be compared.
+be compared. One more hash covers all terms in the band, thinned or not: fingerprints are equal only
+if all these terms are.
 
 Defined cases: a text without terms in the band is described by all its terms. A null or empty text
 has an empty fingerprint, which is like no other. Equal texts have equal fingerprints. Repeated rows
@@ -74,8 +75,8 @@ def learn_lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = CO
 
 
 def fingerprint(terms: np.ndarray) -> bytes:
-    """The fingerprint of a text with these distinct terms: the degree of thinning, then three
-    bytes for each subset at this degree and the next."""
+    """The fingerprint of a text with these distinct terms: the degree of thinning, three bytes for
+    each subset at this degree and the next, then eight for all terms together."""
     if not len(terms):
         return b""
     degree = max(0, int(len(terms) // TERMS).bit_length() - 1)
@@ -86,17 +87,19 @@ def fingerprint(terms: np.ndarray) -> bytes:
         np.add.at(hashes, ((kept >> np.uint64(40)) % np.uint64(SUBSETS)).astype(np.int64), corpus.mix(kept))
         hashes = np.where(hashes > 0, (hashes >> np.uint64(40)) | np.uint64(1), np.uint64(0))
         out.append(hashes.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3].tobytes())
+    out.append(corpus.mix(terms).sum(dtype=np.uint64).astype("<u8").tobytes())
     return b"".join(out)
 
 
 def likeness(a: bytes, b: bytes) -> float:
-    """Share of equal hashes among the subsets that either text uses, at the highest common degree."""
+    """Share of equal hashes among the subsets that either text uses, at the highest common degree,
+    and the hash of all terms: 1 only if all terms are equal."""
     if not a or not b or abs(a[0] - b[0]) > 1:
         return 0.0
     degree = min(a[0], b[0]) + 1
     x, y = (np.frombuffer(f, np.uint8, 3 * SUBSETS, 1 + 3 * SUBSETS * (degree - f[0])).reshape(-1, 3) for f in (a, b))
     used = x.any(axis=1) | y.any(axis=1)
-    return float((x == y).all(axis=1)[used].mean()) if used.any() else 0.0
+    return float(((x == y).all(axis=1)[used].sum() + (a[-8:] == b[-8:])) / (used.sum() + 1))
 
 
 def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> list[bytes]:

@@ -48,6 +48,15 @@ def test_fingerprints_follow_edits_and_tell_other_texts_apart(spark, tmp_path):
     assert np.mean([got[i]["near_next"] for i in range(59)]) < 0.05
 
 
+def test_fingerprints_of_long_texts_cover_every_term():
+    terms = np.sort(np.random.default_rng(8).integers(1, 1 << 63, 4000, dtype=np.uint64))
+    whole = imatch.fingerprint(terms)
+    for i in range(0, 4000, 80):
+        other = imatch.fingerprint(np.delete(terms, i))
+        assert other != whole and 0.9 < imatch.likeness(whole, other) < 1
+    assert imatch.likeness(whole, imatch.fingerprint(terms)) == 1
+
+
 def test_monotonous_texts_are_seen_at_any_length():
     line = [f"word{i}" for i in range(12)]
     rnd = random.Random(7)
