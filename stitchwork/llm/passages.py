@@ -4,7 +4,9 @@ Texts are cut into short paragraphs where a hash of the words is smallest in its
 repeated passage is cut alike wherever it stands, in the middle of a line too. Paragraphs get MinHash
 values over runs of five words, and each value alone is a band, which finds paragraphs of 75 percent
 similarity with high recall. Colliding paragraphs are verified by exact Jaccard similarity, and
-linked ones form components; all but a component's first paragraph are to be removed.
+linked ones form components; all but a component's first paragraph are to be removed. Each is first
+compared with two leaders of its bands; bands that then still hold several components, as those of
+common phrases do, are compared pair by pair.
 
 Most paragraphs collide with none. A bitmap of fixed size marks the band values that occur twice in
 the corpus, and only paragraphs that hit it are written and shuffled.
@@ -25,6 +27,8 @@ from pyspark.sql import Window
 
 from stitchwork.llm import corpus
 from stitchwork.llm.components import connected_components
+from stitchwork.llm.set_join import bitmap as set_bitmap
+from stitchwork.llm.set_join import open_pairs
 
 WORDS = 5
 PERCENT = 75
@@ -59,10 +63,8 @@ def _paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return runs, starts, owner[starts], starts - begins[owner[starts]], digests, bands
 
 
-def _repeated_bands(docs: DataFrame) -> np.ndarray:
+def _repeated_bands(docs: DataFrame, shards: int) -> np.ndarray:
     """A bitmap of the band values that occur at least twice in the corpus."""
-    shards = corpus.count_shards(docs)
-
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.text_blocks(batches, limit=2 * TEXT_BYTES):
             values, seen = np.unique(_paragraphs(batch.column("text"))[-1], return_counts=True)
@@ -90,6 +92,43 @@ def _repeated_bands(docs: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of paragraphs whose runs reach the similarity."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = []
+            for a, b in zip(batch.column("runs_a"), batch.column("runs_b")):
+                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                alike.append(100 * common >= PERCENT * (len(a) + len(b) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+
+    side = lambda s: sets.select(F.col("key").alias(s), F.col("runs").alias(f"runs_{s}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+
+
+def link_paragraphs(sets: DataFrame, shards: int) -> DataFrame:
+    """Components (node, component) of distinct paragraphs (key, bands, runs) that share a band and
+    are similar."""
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("runs")]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([len(r) for r in runs], pa.int64()), pa.array([set_bitmap(r) for r in runs], pa.binary())],
+                [*batch.schema.names, "n", "bitmap"])
+
+    sets = corpus.keep_table(sets.mapInArrow(profile, "key long, bands array<long>, runs binary, n long, bitmap binary"), "distinct-paragraphs")
+    banded = sets.select("key", F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
+    shared = banded.join(leaders, "band")
+    pairs = (shared.select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
+             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = corpus.keep_table(_similar(pairs, sets), "led-paragraphs")
+    files = shared.select(F.col("band").alias("file"), "key", F.col("low").alias("leader"))
+    more = open_pairs(files, connected_components(links), sets, shards, PERCENT)
+    return connected_components(links.unionByName(_similar(more, sets)))
+
+
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Repeated passages of all rows of ``docs`` (doc_id, text), those kept included.
 
@@ -97,7 +136,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     smallest doc_id that holds some of it) and removed, false for the occurrence that stays.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    bitmap = _repeated_bands(docs)
+    shards = corpus.count_shards(docs)
+    bitmap = _repeated_bands(docs, shards)
 
     def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.text_blocks(batches, limit=TEXT_BYTES):
@@ -114,24 +154,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     found = corpus.keep_table(docs.mapInArrow(
         colliding, "doc_id long, at long, n long, key long, bands array<long>, runs binary"), "colliding-paragraphs")
-    sets = corpus.keep_table(found.groupBy("key").agg(F.first("bands").alias("bands"), F.first("runs").alias("runs")), "distinct-paragraphs")
-    banded = sets.select("key", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    pairs = (banded.join(leaders, "band").select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = []
-            for a, b in zip(batch.column("runs_a"), batch.column("runs_b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                alike.append(100 * common >= PERCENT * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    side = lambda s: sets.select(F.col("key").alias(s), F.col("runs").alias(f"runs_{s}"))
-    links = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
-    labels = connected_components(links).withColumnRenamed("node", "key")
+    sets = found.groupBy("key").agg(F.first("bands").alias("bands"), F.first("runs").alias("runs"))
+    labels = link_paragraphs(sets, shards).withColumnRenamed("node", "key")
     members = (found.select("doc_id", "at", "n", "key").join(labels, "key", "left")
                .withColumn("component", F.coalesce("component", "key")).drop("key"))
     members = corpus.keep_table(members, "paragraph-components")

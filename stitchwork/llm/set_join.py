@@ -95,17 +95,21 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np
     return codes, begins, digests
 
 
+def bitmap(codes: np.ndarray) -> bytes:
+    """As many bits as there are elements or more, each telling whether an odd number fall on it."""
+    if not len(codes):
+        return b""
+    bits = 1 << max(6, int(len(codes) - 1).bit_length())
+    odd = np.bincount((codes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _profiles(width: int):
-    """Each document's set size, digest, and bitmap: of as many bits as elements or more, each bit
-    telling whether an odd number of elements fall on it."""
+    """Each document's set size, digest, and bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.text_blocks(batches, limit=TEXT_BYTES):
             codes, begins, digests = _sets(batch, width)
-            maps = []
-            for a, b in zip(begins[:-1], begins[1:]):
-                bits = 1 << max(6, int(b - a - 1).bit_length())
-                odd = np.bincount((codes[a:b] & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-                maps.append(np.packbits(odd.astype(np.uint8), bitorder="little").tobytes() if b > a else b"")
+            maps = [bitmap(codes[a:b]) for a, b in zip(begins[:-1], begins[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.diff(begins)), pa.array(digests.view(np.int64)), pa.array(maps, pa.binary())],
                 ["doc_id", "n", "key", "bitmap"])
@@ -251,7 +255,7 @@ def _exact_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int,
     return corpus.keep_table(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long"), "links")
 
 
-def _open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int, percent: int) -> DataFrame:
+def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int, percent: int) -> DataFrame:
     """Pairs that share a file but not yet a component, unless their bitmaps rule them out.
 
     Files with the same leader are handled together. Members of large ones are dealt into tiles,
@@ -276,6 +280,8 @@ def _open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: in
         order = np.argsort(known)
         known, sizes = known[order], profiles.column("n").to_numpy()[order]
         bitmaps = profiles.column("bitmap").take(pa.array(order)).to_pylist()
+        # Folded to 64 bits, bitmaps of small sets are compared many at once.
+        folded = np.array([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64)) for b in bitmaps], np.uint64)
         file, key, component = (members.column(c).to_numpy() for c in ("file", "key", "component"))
         order = np.lexsort((key, file))
         file, at, component = file[order], np.searchsorted(known, key[order]), component[order]
@@ -284,8 +290,10 @@ def _open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: in
         while len(left := left[left < len(file) - step]) and len(left := left[file[left] == file[left + step]]):
             right = left + step
             a, b = at[left], at[right]
+            differing = np.bitwise_count(folded[a] ^ folded[b]).astype(np.int64)
             fits = (component[left] != component[right]) & (
-                100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+                100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])) & (
+                differing * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
             fresh.append(np.minimum(a, b)[fits] * len(known) + np.maximum(a, b)[fits])
             if sum(map(len, fresh)) > 1_000_000:
                 seen, fresh = np.unique(np.concatenate([seen, *fresh])), []
@@ -315,7 +323,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     led = corpus.keep_table(_check_pairs(led, sets, percent), "led-pairs")
     links = _exact_links(led, sets, docs, width, percent)
     labels = connected_components(links)
-    pairs = corpus.keep_table(_open_pairs(files, labels, sets, shards, percent), "open-pairs")
+    pairs = corpus.keep_table(open_pairs(files, labels, sets, shards, percent), "open-pairs")
     labels = connected_components(links.unionByName(_exact_links(pairs, sets, docs, width, percent)))
 
     rows = (profiles.select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")

@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -113,3 +114,12 @@ def test_passage_inside_lines_is_found(spark):
     rows = [(1, f"{some(33)} {shared} {some(20)}"), (2, f"{some(7)} {shared}"), (3, some(90)), (4, None)]
     got = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.removed) for r in got} == {(1, False), (2, True)}
+
+
+def test_all_paragraphs_of_a_band_are_compared(spark):
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(1, 1 << 63, 12, dtype=np.uint64)) for _ in range(7)]
+    sets[4] = np.unique(np.append(sets[2][1:], np.uint64(5)))  # neither has the lowest or the highest key
+    rows = [(key, [1], bytearray(runs.tobytes())) for key, runs in enumerate(sets)]
+    table = spark.createDataFrame(rows, "key long, bands array<long>, runs binary")
+    assert sorted(map(tuple, passages.link_paragraphs(table, 8).collect())) == [(2, 2), (4, 2)]
