@@ -1,14 +1,15 @@
-"""A word-pair language model by deleted interpolation, and the score it gives every document.
+"""A three-word language model by deleted interpolation, and the score it gives every document.
 
-The probability of a word after another mixes three estimates: the relative frequency of the pair
-after its first word, the relative frequency of the word, and an even share for every word known or
-unknown. The weights of the mixture depend on how often the first word was seen, in buckets by
-powers of two. They are learned by expectation-maximisation on documents held out of the training
+The probability of a word after two others mixes four estimates: the relative frequency of the three
+words after the first two, that of the last two after the middle one, that of the word alone, and an
+even share for every word known or unknown. The weights of the mixture depend on how often the two
+words before were seen together, or if never, how often the last of them was, in buckets by powers of
+two. At the beginning of a text only its boundary comes before. The weights are learned by expectation-maximisation on documents held out of the training
 part, with estimates from which those documents' own counts are deleted; the final estimates use the
 whole training part.
 
 Corpus-wide counts never meet in one place. Texts are encoded once into blocks; each block sends its
-distinct words and pairs with counts to shards, which add them up and answer with the totals.
+distinct words, pairs and triples with counts to shards, which add them up and answer with the totals.
 
 Defined cases: a null or empty text holds the end symbol alone. Repeated rows are scored, and
 counted, each time. With no training document every word has probability 1. Other columns of the
@@ -28,14 +29,19 @@ from pyspark.sql import functions as F
 from stitchwork.llm import corpus
 
 END = np.uint64(0x5EED0FE2D0C5)
+BEGIN = np.uint64(0xBE61F2A7C3D9)
 SCORED, TRAINED, TUNED = 0, 1, 2
-BUCKETS = 40
+DEPTH = 40
+BUCKETS = 2 * DEPTH  # for contexts of one word, then of two
+ESTIMATES = 4
+PARTS = ("words", "pairs", "triples")
 ITERATIONS = 12
+TEXT_BYTES = 12 << 20
 
 BLOCK = "block long, role int, doc_id array<long>, offsets binary, vocabulary binary, tokens binary"
-REQUEST = "shard int, block long, role int, words binary, word_counts binary, pairs binary, pair_counts binary"
-ANSWER = ("block long, shard int, words binary, words_held binary, pairs binary, pairs_held binary, "
-          "known long, total long, held long")
+REQUEST = "shard int, block long, role int, " + ", ".join(f"{p} binary, {p}_counts binary" for p in PARTS)
+ANSWER = ("block long, shard int, " + ", ".join(f"{p} binary, {p}_held binary" for p in PARTS)
+          + ", known long, total long, held long")
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
           "base_score double, score double")
 
@@ -49,7 +55,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of one role each: a vocabulary of word codes and every text as positions in it."""
     names = ["block", "role", "doc_id", "offsets", "vocabulary", "tokens"]
     serial = TaskContext.get().partitionId() << 24
-    for batch in corpus.text_blocks(batches):
+    for batch in corpus.text_blocks(batches, limit=TEXT_BYTES):
         roles = batch.column("role").to_numpy(zero_copy_only=False)
         for role in np.unique(roles):
             part = batch.filter(pa.array(roles == role))
@@ -66,14 +72,27 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _ngrams(block: pa.RecordBatch | pa.Table, row: int) -> dict:
-    """A block's words, its distinct pairs, and for each token the position of its pair."""
+    """A block's words, its distinct pairs and triples, and for each token the position of its pair
+    and triple. ``first`` tells the tokens that begin a text."""
     vocabulary = _ints(block.column("vocabulary"), row, np.uint64)
     tokens = _ints(block.column("tokens"), row, np.int32).astype(np.int64)
     before = np.concatenate([[np.searchsorted(vocabulary, END)], tokens[:-1]])
     pairs, at = np.unique(before * len(vocabulary) + tokens, return_inverse=True)
-    first, second = vocabulary[pairs // len(vocabulary)], vocabulary[pairs % len(vocabulary)]
-    return {"vocabulary": vocabulary, "tokens": tokens, "before": before, "at": at,
-            "pairs": corpus.mix(first * np.uint64(3) ^ corpus.mix(second + END))}
+    left, right = vocabulary[pairs // len(vocabulary)], vocabulary[pairs % len(vocabulary)]
+    pair_codes = corpus.mix(left * np.uint64(3) ^ corpus.mix(right + END))
+    first = vocabulary[before] == END
+    # The pair before a token, or the beginning of the text.
+    context = np.where(first, len(pairs), np.concatenate([[0], at[:-1]]))
+    triples, triple_at = np.unique(context * len(vocabulary) + tokens, return_inverse=True)
+    left, right = np.append(pair_codes, BEGIN)[triples // len(vocabulary)], vocabulary[triples % len(vocabulary)]
+    return {"words": vocabulary, "words_at": tokens, "before": before, "first": first, "pairs": pair_codes, "pairs_at": at,
+            "triples": corpus.mix(left * np.uint64(5) ^ corpus.mix(right + BEGIN)), "triples_at": triple_at}
+
+
+def _contexts(x: dict, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, how often the word before it and the two words before it were seen."""
+    one = words[x["before"]]
+    return one, np.where(x["first"], one, np.concatenate([[0], pairs[x["pairs_at"][:-1]]]))
 
 
 def _requests(shards: int):
@@ -82,27 +101,28 @@ def _requests(shards: int):
             for row in range(len(batch)):
                 x, role = _ngrams(batch, row), batch.column("role")[row].as_py()
                 parts = []
-                for codes, seen in ((x["vocabulary"], x["tokens"]), (x["pairs"], x["at"])):
-                    counts = np.bincount(seen, minlength=len(codes)).astype(np.uint32) * np.uint32(role != SCORED)
+                for name in PARTS:
+                    codes = x[name]
+                    counts = np.bincount(x[name + "_at"], minlength=len(codes)).astype(np.uint32) * np.uint32(role != SCORED)
                     order, begins = corpus.by_shard(codes, shards)
                     parts += [(codes[order], begins), (counts[order], begins)]
                 columns = [pa.array([v[b[s]:b[s + 1]].tobytes() for s in range(shards)], pa.binary()) for v, b in parts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(shards, dtype=np.int32)), pa.array(np.full(shards, batch.column("block")[row].as_py())),
                      pa.array(np.full(shards, role, np.int32)), *columns],
-                    ["shard", "block", "role", "words", "word_counts", "pairs", "pair_counts"])
+                    ["shard", "block", "role", *(column for p in PARTS for column in (p, p + "_counts"))])
     return run
 
 
 def _add_up(group: pa.Table) -> pa.Table:
-    """Totals of one shard's words and pairs, answered to each block in the order it asked."""
+    """Totals of one shard's words, pairs and triples, answered to each block in the order it asked."""
     roles = group.column("role").to_numpy()
     out, figures = {}, []
-    for name, counts in (("words", "word_counts"), ("pairs", "pair_counts")):
+    for name in PARTS:
         codes = [_ints(group.column(name), i, np.uint64) for i in range(len(group))]
         ends = np.cumsum([len(c) for c in codes])[:-1]
         distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
-        seen = np.concatenate([_ints(group.column(counts), i, np.uint32) for i in range(len(group))]).astype(np.int64)
+        seen = np.concatenate([_ints(group.column(name + "_counts"), i, np.uint32) for i in range(len(group))]).astype(np.int64)
         tuned = np.repeat(roles == TUNED, [len(c) for c in codes])
         total = np.zeros(len(distinct), np.int64)
         held = np.zeros(len(distinct), np.int64)
@@ -113,74 +133,76 @@ def _add_up(group: pa.Table) -> pa.Table:
         figures += [int((total > 0).sum()), int(total.sum()), int(held.sum())] if name == "words" else []
     once = lambda v: pa.array([v] + [0] * (len(group) - 1), pa.int64())
     return pa.table({"block": group.column("block"), "shard": group.column("shard"),
-                     **{k: pa.array(out[k], pa.binary()) for k in ("words", "words_held", "pairs", "pairs_held")},
+                     **{k: pa.array(v, pa.binary()) for k, v in out.items()},
                      "known": once(figures[0]), "total": once(figures[1]), "held": once(figures[2])})
 
 
-def _answered(x: dict, answers: pa.Table, shards: int, suffix: str = "") -> tuple[np.ndarray, np.ndarray]:
-    """The totals of a block's words and pairs, in the block's own order."""
+def _answered(x: dict, answers: pa.Table, shards: int, suffix: str = "") -> list[np.ndarray]:
+    """The totals of a block's words, pairs and triples, in the block's own order."""
     rows = np.argsort(answers.column("shard").to_numpy())
     found = []
-    for codes, name in ((x["vocabulary"], "words"), (x["pairs"], "pairs")):
-        order, _ = corpus.by_shard(codes, shards)
-        counts = np.empty(len(codes), np.int64)
+    for name in PARTS:
+        order, _ = corpus.by_shard(x[name], shards)
+        counts = np.empty(len(order), np.int64)
         counts[order] = np.concatenate([_ints(answers.column(name + suffix), int(i), np.int64) for i in rows])
         found.append(counts)
-    return found[0], found[1]
+    return found
 
 
-def _bucket(counts: np.ndarray) -> np.ndarray:
-    return np.where(counts > 0, np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, 0)
+def _bucket(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    counts = np.where(two > 0, two, one)
+    return np.where(counts > 0, np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, 0) + DEPTH * (two > 0)
 
 
-def _estimates(pair, context, word, total: int, known: int) -> list:
-    return [pair / np.maximum(context, 1), word / max(total, 1), 1 / (known + 1)]
+def _estimates(triple, two, pair, one, word, total: int, known: int) -> list:
+    return [triple / np.maximum(two, 1), pair / np.maximum(one, 1), word / max(total, 1), 1 / (known + 1)]
 
 
 def _learn_weights(answers: DataFrame, blocks: DataFrame, shards: int, total: int, held: int, known: int) -> np.ndarray:
-    """Mixture weights for each bucket. Held-out pairs stay in a table; only one sum for each
+    """Mixture weights for each bucket. Held-out triples stay in a table; only one sum for each
     bucket and estimate reaches the driver."""
     def gather(left: pa.Table, right: pa.Table) -> pa.Table:
         x = _ngrams(left, 0)
-        words, pairs = _answered(x, right, shards)
-        own_words, own_pairs = _answered(x, right, shards, "_held")
-        words, pairs = words - own_words, pairs - own_pairs
-        some = np.full(len(pairs), -1, np.int64)
-        some[x["at"]] = np.arange(len(x["at"]))
-        context, word = words[x["before"][some]], words[x["tokens"][some]]
-        p = np.stack(np.broadcast_arrays(*_estimates(pairs, context, word, total - held, known))).astype(np.float32)
-        seen = np.bincount(x["at"], minlength=len(pairs)).astype(np.float32)
-        return pa.table({"buckets": pa.array([_bucket(context).astype(np.uint8).tobytes()], pa.binary()),
+        words, pairs, triples = (a - own for a, own in zip(_answered(x, right, shards), _answered(x, right, shards, "_held")))
+        some = np.empty(len(triples), np.int64)  # a token of each triple
+        some[x["triples_at"]] = np.arange(len(x["triples_at"]))
+        one, two = (c[some] for c in _contexts(x, words, pairs))
+        pair, word = pairs[x["pairs_at"][some]], words[x["words_at"][some]]
+        p = np.stack(np.broadcast_arrays(*_estimates(triples, two, pair, one, word, total - held, known))).astype(np.float32)
+        seen = np.bincount(x["triples_at"], minlength=len(triples)).astype(np.float32)
+        return pa.table({"buckets": pa.array([_bucket(one, two).astype(np.uint8).tobytes()], pa.binary()),
                          "seen": pa.array([seen.tobytes()], pa.binary()), "estimates": pa.array([p.tobytes()], pa.binary())})
 
     tuned = blocks.where(F.col("role") == TUNED)
     asked = answers.where(F.col("words_held").isNotNull())
-    pairs = corpus.keep_table(tuned.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
-        gather, "buckets binary, seen binary, estimates binary"), "held-out-pairs")
-    weights = np.tile(np.array([[0.4], [0.4], [0.2]]), BUCKETS)
+    triples = corpus.keep_table(tuned.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+        gather, "buckets binary, seen binary, estimates binary"), "held-out-triples")
+    weights = np.tile(np.array([[0.3], [0.3], [0.3], [0.1]]), BUCKETS)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, BUCKETS))
+        sums = np.zeros((ESTIMATES, BUCKETS))
         for batch in batches:
             for row in range(len(batch)):
                 buckets = _ints(batch.column("buckets"), row, np.uint8)
-                share = _ints(batch.column("estimates"), row, np.float32).reshape(3, -1) * weights[:, buckets]
+                share = _ints(batch.column("estimates"), row, np.float32).reshape(ESTIMATES, -1) * weights[:, buckets]
                 share *= _ints(batch.column("seen"), row, np.float32) / share.sum(axis=0)
                 sums += np.stack([np.bincount(buckets, s, BUCKETS) for s in share])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(3 * BUCKETS)), pa.array(sums.ravel())], ["cell", "mass"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(ESTIMATES * BUCKETS)), pa.array(sums.ravel())], ["cell", "mass"])
 
     for _ in range(ITERATIONS):
-        sums = np.zeros(3 * BUCKETS)
-        for cell, mass in pairs.mapInArrow(expect, "cell long, mass double").groupBy("cell").agg(F.sum("mass")).collect():
+        sums = np.zeros(ESTIMATES * BUCKETS)
+        for cell, mass in triples.mapInArrow(expect, "cell long, mass double").groupBy("cell").agg(F.sum("mass")).collect():
             sums[cell] = mass
-        sums = sums.reshape(3, BUCKETS) + 1e-3  # keeps every estimate possible
+        sums = sums.reshape(ESTIMATES, BUCKETS) + 1e-3  # keeps every estimate possible
         moved = sums / sums.sum(axis=0)
         moved[:, sums.sum(axis=0) < 1] = (sums.sum(axis=1) / sums.sum())[:, None]
         done = np.abs(moved - weights).max() < 1e-3
         weights = moved
         if done:
             break
-    weights[0, 0] = 0  # a context never seen has no pairs
+    # A context never seen has nothing after it.
+    weights[0, :DEPTH] = 0
+    weights[1, 0] = 0
     return weights / weights.sum(axis=0)
 
 
@@ -203,11 +225,12 @@ def score_documents(docs: DataFrame, held_out, tuning) -> DataFrame:
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         x = _ngrams(left, 0)
-        words, pairs = _answered(x, right, shards)
-        context, word = words[x["before"]], words[x["tokens"]]
-        buckets = _bucket(context)
+        words, pairs, triples = _answered(x, right, shards)
+        one, two = _contexts(x, words, pairs)
+        word = words[x["words_at"]]
+        buckets = _bucket(one, two)
         p = np.zeros(len(word))
-        for weight, estimate in zip(weights, _estimates(pairs[x["at"]], context, word, total, known)):
+        for weight, estimate in zip(weights, _estimates(triples[x["triples_at"]], two, pairs[x["pairs_at"]], one, word, total, known)):
             p += weight[buckets] * estimate
         offsets = _ints(left.column("offsets"), 0, np.int64)
         by_text = lambda v: np.add.reduceat(v, offsets[:-1])

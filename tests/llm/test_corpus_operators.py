@@ -107,6 +107,14 @@ def test_scores_count_training_words(docs, texts):
         assert r.score <= 0
 
 
+def test_two_words_before_decide_what_follows(spark):
+    # Made up texts in which "b" alone leaves open what comes next, and "a b" or "x b" does not.
+    rows = [(i, "a b c" if i % 2 else "x b d") for i in range(400)] + [(1000, "a b c"), (1001, "a b d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in interpolation.score_documents(docs, docs["doc_id"] >= 1000, docs["doc_id"] % 8 < 2).collect()}
+    assert got[1000] > -0.5 and got[1000] - got[1001] > 1
+
+
 def test_passage_inside_lines_is_found(spark):
     rnd = random.Random(9)
     some = lambda n: " ".join(f"v{rnd.randrange(10**6)}" for _ in range(n))
