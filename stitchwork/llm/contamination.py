@@ -7,7 +7,8 @@ a fair share of it. Items and windows meet if any of their MinHash values agree;
 then verified by the exact share of the item's word runs that the document contains.
 
 A window can only agree with an item in a value that is some item's minimum, so only windows that
-hold one of those few runs get a signature.
+hold one of those few runs get a signature. Items of very few runs have too few minima to rely on and
+are looked up by each of their runs.
 
 Items are taken in blocks of fixed number, each sent to all tasks, and every block meets every
 document. Defined cases: a null or empty item or text matches nothing; an item shorter than a run
@@ -30,6 +31,7 @@ from stitchwork.llm import corpus
 WORDS = 5
 CONTAINED = 0.75
 ITEMS_AT_ONCE = 20_000
+FEW_RUNS = 8
 TEXT_BYTES = 8 << 20
 _FOUND = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("containment", T.DoubleType())]))
 
@@ -52,26 +54,29 @@ class _Index:
         self.sets = [np.unique(codes[a:b]) for a, b in zip(begins[:-1], begins[1:])]
         # An item's place in a text spans as many runs as it has itself, repeated ones included.
         spans = np.diff(begins)
-        self.partitions = {}
+        self.partitions, self.short = {}, {}
         for item, runs in enumerate(self.sets):
-            if len(runs):
+            if len(runs) < FEW_RUNS:
+                for code in runs.tolist():
+                    self.short.setdefault(code, []).append(item)
+            else:
                 size = 1 << int(spans[item] - 1).bit_length()
                 table = self.partitions.setdefault(size, {})
                 for key in zip(*(x.tolist() for x in _minima(runs, 2 * size))):
                     table.setdefault(key, []).append(item)
-        minima = np.array(sorted({code for t in self.partitions.values() for _, code in t}), np.uint64)
+        minima = np.array(sorted({code for t in self.partitions.values() for _, code in t} | self.short.keys()), np.uint64)
         self.minima = minima
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(minima & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
 
     def places(self, codes: np.ndarray) -> np.ndarray:
-        """Positions of runs that are some item's minimum."""
+        """Positions of runs by which some item is looked up."""
         at = np.flatnonzero(self.maybe[(codes & np.uint64((1 << 20) - 1)).astype(np.int64)])
         return at[np.isin(codes[at], self.minima)]
 
     def search(self, codes: np.ndarray, places: np.ndarray, least: float) -> list[dict]:
         """Items contained in one text, given its runs and its places."""
-        found = set()
+        found = {item for code in codes[places].tolist() for item in self.short.get(code, ())}
         for size, table in self.partitions.items():
             # Windows of twice the size, starting at every multiple of it.
             for window in np.unique(np.concatenate([places // size, places // size - 1])).tolist():

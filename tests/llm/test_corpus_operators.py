@@ -107,6 +107,15 @@ def test_scores_count_training_words(docs, texts):
         assert r.score <= 0
 
 
+def test_very_short_items_are_always_found(spark):
+    rnd = random.Random(15)
+    lines = [[f"u{rnd.randrange(10**6)}" for _ in range(60)] for _ in range(300)]
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+    items = table([line[20:25 + i % 3] for i, line in enumerate(lines)], "item_id")
+    got = contamination.find_items(table(lines, "doc_id"), items).collect()
+    assert all([x.item_id for x in r.leaked] == [r.doc_id] for r in got)
+
+
 def test_two_words_before_decide_what_follows(spark):
     # Made up texts in which "b" alone leaves open what comes next, and "a b" or "x b" does not.
     rows = [(i, "a b c" if i % 2 else "x b d") for i in range(400)] + [(1000, "a b c"), (1001, "a b d")]
