@@ -6,15 +6,15 @@ byte offset where a token ends to its place in each list. The offsets found in b
 both lists into groups that cover the same bytes, and the tokens that end a group together are linked.
 
 Neither tokenizer joins text across a single space between two words, and each word is encoded with the
-space before it. So texts are cut there, each different part is aligned once and remembered, up to a
-fixed amount of text, and a text's alignment is put together from its parts.
+space before it. So texts are cut there. Each different part is aligned once and remembered, up to a fixed
+number of them, and a text's alignment is put together from its parts.
 
 How often two tokens are linked in the corpus is counted from each block's distinct pairs. Each block
 then gets the figures of its own pairs back, so no task holds the whole table of pairs.
 
 Defined cases: a null or empty text has no tokens, nor does one whose tokens do not stand for exactly its
 bytes (such as a text with U+2581, which SentencePiece takes for a space). Repeated rows are each
-aligned and counted. A text is aligned whole; what one text yields is held by one task.
+aligned and counted. What one text yields is held by one task.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -42,9 +43,11 @@ BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"
 TEXT_BYTES = 4 << 20
-# Characters of parts that a worker remembers.
-KEPT_TEXT = 2 << 20
+# Parts that a worker remembers from block to block, and parts aligned at once.
+KEPT_PARTS = 200_000
+BUNCH = 20_000
 _CUT = re.compile(r"(?<=[\w.,;:!?)\"'-]) (?=\w)")
+_INNER, _ENDED = re.compile(r"\w"), re.compile(r"[\w.,;:!?)\"'-]\Z")
 
 
 def _byte_characters() -> dict[str, int]:
@@ -56,8 +59,8 @@ def _byte_characters() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns parts of texts, and remembers them. ``first`` is the content of a byte-level tokenizer's
-    JSON file, ``second`` that of a SentencePiece model."""
+    """Aligns texts, and remembers their parts. ``first`` is the content of a byte-level tokenizer's JSON file, ``second`` that of a
+    SentencePiece model."""
 
     def __init__(self, first: bytes, second: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
@@ -65,47 +68,91 @@ class Aligner:
         self.first.encode_special_tokens = True
         self.second = SentencePieceProcessor(model_proto=second)
         of = _byte_characters()
-        self.first_bytes = {i: bytes(map(of.__getitem__, token)) for token, i in self.first.get_vocab(with_added_tokens=False).items()}
+        vocabulary = self.first.get_vocab(with_added_tokens=False)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
         if any(SPACE in piece.lstrip(SPACE) for piece in pieces) or json.loads(first)["pre_tokenizer"]["type"] != "ByteLevel":
             raise ValueError("the tokenizers may join text across spaces")
-        self.second_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.first_bytes = {i: bytes(map(of.__getitem__, token)) for token, i in vocabulary.items()}
+        self.second_bytes = {i: bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)}
+        self.names = [str(i) for i in range(max(*self.first_bytes, *self.second_bytes) + 1)]
+
         self.forget()
 
     def forget(self) -> None:
+        """Remembered parts: each has a number, its groups as text, and its tokens and groups counted.
+        Links lie in one common array."""
         self.places: dict[str, int] = {}
-        self.groups: list[str] = []  # each part's groups as text
-        self.sizes: list[tuple[int, int, int, bool]] = []  # tokens of both kinds, groups, and whether the bytes agree
-        self.links: list[int] = []
-        self.ends = [0]
-        self.kept = 0
-
-    def learn(self, parts: list[str]) -> None:
-        """Align parts that are not remembered."""
-        encoded = self.first.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)
-        for part, a, b in zip(parts, encoded, self.second.encode(parts, num_threads=1)):
-            self.places[part] = len(self.groups)
-            self.kept += len(part) + 32
-            self._align(part, a.ids, b)
-            self.ends.append(len(self.links))
-
-    def _align(self, part: str, a: list[int], b: list[int]) -> None:
-        in_a, in_b = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-        if not b"".join(in_a) == b"".join(in_b) == b" " + part.encode():
-            self.groups.append("")
-            self.sizes.append((0, 0, 0, False))
+        self.groups: list[str] = []
+        self.sizes = array("q")  # for each part: tokens of both kinds, groups, and 1 if the bytes differ
+        self.links = array("q")
+        self.starts = array("q", [0])
+
+    def know(self, parts: Iterable[str]) -> None:
+        """Align the parts that are not remembered."""
+        fresh = {part for part in parts if part not in self.places}
+        inner = [part for part in fresh if _INNER.match(part) and _ENDED.search(part)]
+        for part in fresh.difference(inner):
+            self._learn([part])
+        for i in range(0, len(inner), BUNCH):
+            self._learn(inner[i:i + BUNCH])
+
+    def _learn(self, parts: list[str]) -> None:
+        """Align parts, joined by spaces, in one go."""
+        text = " ".join(parts)
+        a = self.first.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        b = self.second.encode(text)
+        in_a, in_b = list(map(self.first_bytes.__getitem__, a)), list(map(self.second_bytes.__getitem__, b))
+        if text and not b"".join(in_a) == b"".join(in_b) == b" " + text.encode():
+            if len(parts) > 1:
+                self._learn(parts[::2])
+                self._learn(parts[1::2])
+            else:
+                self._keep(parts, [""], np.array([[0, 0, 0, 1]]), np.empty(0, np.int64))
             return
-        ends_a, ends_b = list(accumulate(map(len, in_a))), list(accumulate(map(len, in_b)))
-        at_a, at_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
+        at_a = dict(zip(accumulate(map(len, in_a)), count(1)))
+        at_b = dict(zip(accumulate(map(len, in_b)), count(1)))
+        common = sorted(at_a.keys() & at_b.keys())
+        to_a, to_b = list(map(at_a.__getitem__, common)), list(map(at_b.__getitem__, common))
+        names_a, names_b = list(map(self.names.__getitem__, a)), list(map(self.names.__getitem__, b))
         groups, i, j = [], 0, 0
-        for end in sorted(at_a.keys() & at_b.keys()):
-            k, m = at_a[end], at_b[end]
-            groups.append(",".join(map(str, a[i:k])) + "|" + ",".join(map(str, b[j:m])))
-            # Tokens without bytes end where the one before them does, so more than one may end here.
-            self.links += [x << 32 | y for x, p in zip(a[i:k], ends_a[i:k]) if p == end for y, q in zip(b[j:m], ends_b[j:m]) if q == end]
+        for k, m in zip(to_a, to_b):
+            groups.append(f"{names_a[i] if k == i + 1 else ','.join(names_a[i:k])}|{names_b[j] if m == j + 1 else ','.join(names_b[j:m])}")
             i, j = k, m
-        self.groups.append(";".join(groups))
-        self.sizes.append((len(a), len(b), len(groups), True))
+        # Every token has a byte, so only the last ones of a group end where it does.
+        to_a, to_b = np.array(to_a), np.array(to_b)
+        ends = np.searchsorted(common, list(accumulate(len(part.encode()) + 1 for part in parts))) + 1
+        sizes = np.diff(np.column_stack([to_a[ends - 1], to_b[ends - 1], ends, np.zeros(len(ends), np.int64)]), axis=0, prepend=0)
+        self._keep(parts, [";".join(groups[x:y]) for x, y in zip([0, *ends], ends)], sizes, np.array(a)[to_a - 1] << 32 | np.array(b)[to_b - 1])
+
+    def _keep(self, parts: list[str], groups: list[str], sizes: np.ndarray, links: np.ndarray) -> None:
+        self.places.update(zip(parts, count(len(self.groups))))
+        self.groups += groups
+        self.sizes.frombytes(sizes.astype(np.int64).tobytes())
+        self.starts.frombytes((self.starts[-1] + np.cumsum(sizes[:, 2])).astype(np.int64).tobytes())
+        self.links.frombytes(links.astype(np.int64).tobytes())
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For each text the numbers of tokens of both kinds and of groups, and the groups as text; and
+        the links of all texts, one for each group."""
+        if len(self.places) > KEPT_PARTS:
+            self.forget()
+        parts = [_CUT.split(text) if text else [] for text in texts]
+        self.know(chain.from_iterable(parts))
+        sizes = np.array(self.sizes, np.int64).reshape(-1, 4)
+        groups, totals, used = [], np.zeros((len(texts), 3), np.int64), []
+        for i, text in enumerate(parts):
+            at = list(map(self.places.__getitem__, text))
+            total = sizes[at].sum(axis=0) if at else np.ones(4)
+            if total[3]:
+                groups.append("")
+                continue
+            totals[i] = total[:3]
+            groups.append(";".join(map(self.groups.__getitem__, at)))
+            used.append(at)
+        at = np.fromiter(chain.from_iterable(used), np.int64)
+        n = sizes[at, 2]
+        begins = np.cumsum(n) - n
+        return totals, groups, np.array(self.links, np.int64)[np.arange(n.sum()) + np.repeat(np.array(self.starts)[at] - begins, n)]
 
 
 @lru_cache(maxsize=1)
@@ -125,28 +172,12 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     docs = docs.drop(*[f.name for f in new])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _aligner(first, second)
+        align = _aligner(first, second).align
         for block, batch in enumerate(corpus.text_blocks(batches, limit=TEXT_BYTES), TaskContext.get().partitionId() << 32):
-            sizes, groups, links, ends = [], [], [], [0]
-            for text in batch.column("text").to_pylist():
-                parts = _CUT.split(text) if text else []
-                if known.kept > KEPT_TEXT:
-                    known.forget()
-                fresh = {part for part in parts if part not in known.places}
-                if fresh:
-                    known.learn(list(fresh))
-                at = list(map(known.places.__getitem__, parts))
-                of = [known.sizes[k] for k in at]
-                if not at or not all(x[3] for x in of):
-                    at, of = [], []
-                sizes.append([sum(x[k] for x in of) for k in range(3)])
-                groups.append(";".join([known.groups[k] for k in at]))
-                for k in at:
-                    links += known.links[known.ends[k]:known.ends[k + 1]]
-                ends.append(len(links))
-            columns = [pa.array([s[k] for s in sizes], pa.int64()) for k in range(3)]
-            columns += [pa.array(groups, pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links, pa.int64())),
-                        pa.array([block] * len(batch), pa.int64())]
+            sizes, groups, links = align(batch.column("text").to_pylist())
+            ends = np.concatenate([[0], np.cumsum(sizes[:, 2])])
+            columns = [*map(pa.array, sizes.T.copy()), pa.array(groups, pa.string()),
+                       pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(links)), pa.array([block] * len(batch), pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *[f.name for f in new]])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *new]))

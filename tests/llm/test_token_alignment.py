@@ -63,13 +63,15 @@ def test_same_as_whole_texts(spark, models):
         assert row.pair == "x"
 
 
-def test_forgotten_parts_change_nothing(spark, models, monkeypatch):
+def test_forgotten_parts_change_nothing(models, monkeypatch):
     aligner = token_alignment.Aligner(*models)
-    aligner.learn(["one", "two"])
-    kept = aligner.groups[:]
-    aligner.forget()
-    aligner.learn(["two"])
-    assert aligner.groups == kept[1:]
+    sizes, groups, links = aligner.align(TEXTS)
+    monkeypatch.setattr(token_alignment, "KEPT_PARTS", 3)
+    monkeypatch.setattr(token_alignment, "BUNCH", 2)
+    again = [aligner.align([text]) for text in TEXTS]
+    assert [x[1][0] for x in again] == groups
+    assert [x[0][0].tolist() for x in again] == sizes.tolist()
+    assert [link for x in again for link in x[2].tolist()] == links.tolist()
 
 
 def test_no_documents(spark, models):
