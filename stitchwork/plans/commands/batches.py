@@ -11,6 +11,8 @@ from ...functions.domains import BATCH_STAGES, OPEN_TASK_STATUSES, WORKING_STAGE
 from ...functions.money import fabric_costs
 from ...operators.fold import ordered_fold
 from ...sources.gateway import arg, arg_bool, arg_long, arg_number, arg_whole, command_calls
+from ...session import scratch_path
+from ...sources.stored import StoredTable
 from ...sources.tables import tables
 from . import first_error, when_accepted
 from .publish import not_held, publish
@@ -218,7 +220,8 @@ def _stage_start(row):
     return [row.stage0, row.status0]
 
 
-def _stage_step(state, row):
+def move_stage(state, row):
+    """Apply one advance_stage call to a batch's (stage, status): the new state, and the call's outcome."""
     stage, status = state
     if status not in ("active", "paused"):
         return state, (row.call_id, "BATCH_NOT_ACTIVE", None, None, None, None)
@@ -237,6 +240,13 @@ def _stage_step(state, row):
     return [stage, status], (row.call_id, None, open_n, False, stage, status)
 
 
+def open_task_counts(tasks: DataFrame) -> DataFrame:
+    """Pending and in-progress tasks of each batch (``_ob``), in a column ``open_<stage>`` for each stage."""
+    counts = (tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES) & F.col("stage").isin(*WORKING_STAGES))
+              .groupBy(F.col("batch_id").alias("_ob")).pivot("stage", WORKING_STAGES).agg(F.count(F.lit(1))))
+    return counts.select("_ob", *[F.col(s).alias(f"open_{s}") for s in WORKING_STAGES])
+
+
 def advance_stage_outcomes(spark: SparkSession, source) -> DataFrame:
     """Apply advance_stage calls per batch in (ts, call_id) order.
 
@@ -249,16 +259,12 @@ def advance_stage_outcomes(spark: SparkSession, source) -> DataFrame:
         "*", arg_long("id").alias("batch_id"), F.coalesce(arg_bool("force"), F.lit(False)).alias("force"))
     b = t.batches.select(F.col("id").alias("_bid"), F.col("current_stage").alias("stage0"),
                          F.col("status").alias("status0"))
-    open_counts = (t.tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES) & F.col("stage").isin(*WORKING_STAGES))
-                   .groupBy(F.col("batch_id").alias("_ob")).pivot("stage", WORKING_STAGES)
-                   .agg(F.count(F.lit(1))))
-    open_counts = open_counts.select("_ob", *[F.col(s).alias(f"open_{s}") for s in WORKING_STAGES])
-    c = c.join(b, c["batch_id"] == b["_bid"], "left").join(open_counts, F.col("batch_id") == F.col("_ob"), "left")
+    c = c.join(b, c["batch_id"] == b["_bid"], "left").join(open_task_counts(t.tasks), F.col("batch_id") == F.col("_ob"), "left")
     c = c.withColumn("error", first_error((F.col("_bid").isNull(), "NOT_FOUND")))
     cand = c.where(F.col("error").isNull()).select(
         "call_id", "ts", "batch_id", "force", (F.col("actor_role") == "admin").alias("is_admin"),
         "stage0", "status0", *[F.coalesce(F.col(f"open_{s}"), F.lit(0)).alias(f"open_{s}") for s in WORKING_STAGES])
-    folded = ordered_fold(cand, "batch_id", ["ts", "call_id"], _STAGE_OUT, _stage_start, _stage_step)
+    folded = ordered_fold(cand, "batch_id", ["ts", "call_id"], _STAGE_OUT, _stage_start, move_stage)
     folded = folded.select(F.col("call_id").alias("_fc"), F.col("error").alias("_ferr"), "open_tasks",
                            "needs_force", "new_stage", "status_after")
     x = c.join(folded, c["call_id"] == folded["_fc"], "left")
@@ -286,7 +292,8 @@ def create_batches(spark: SparkSession, source, out_dir: str | None = None) -> D
     distinct call."""
     t = tables(spark, source)
     done = publish("create-batches", create_batch_outcomes(spark, t),
-                   {"batches_added": lambda o: not_held(new_batches(o), t.batches)}, out_dir)
+                   {"batches_added": lambda o: not_held(new_batches(o), t.batches),
+                    "batches": lambda o: t.batches.unionByName(not_held(new_batches(o), t.batches))}, out_dir)
     return done.select("call_id", "ts", "actor_id", "error_code", *MONEY_OUT)
 
 
@@ -316,3 +323,16 @@ def advance_stages(spark: SparkSession, source, out_dir: str | None = None) -> D
     """Apply advance_stage calls per batch in (ts, call_id) order. One outcome row per distinct call."""
     done = _changing("advance-stages", advance_stage_outcomes, batches_after_stages, spark, source, out_dir)
     return done.select("call_id", "ts", "actor_id", "batch_id", "error_code", "open_tasks", "needs_force", "new_stage")
+
+
+def merge_batch_edits(spark: SparkSession, source, out_dir: str | None = None) -> DataFrame:
+    """Merge the batches that calls created or edited into the stored batches, by month of creation, and
+    return the new snapshot. Months without changes are not written again."""
+    t = tables(spark, source)
+    stored = StoredTable(spark, out_dir or scratch_path(spark, "stored-batches"), t.batches.schema, F.date_format("created_at", "yyyy-MM"))
+    stored.create(t.batches)
+    edits = update_batch_outcomes(spark, t).where("error_code is null")
+    edited = batches_after_updates(t.batches.join(edits.select(F.col("batch_id").alias("id")), "id", "left_semi"), edits)
+    added = not_held(new_batches(create_batch_outcomes(spark, t)), t.batches)
+    stored.merge(edited.unionByName(added.select(edited.columns)), "id")
+    return stored.read()

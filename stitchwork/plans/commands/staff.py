@@ -164,7 +164,8 @@ def create_employees(spark: SparkSession, source, out_dir: str | None = None) ->
     """Apply create_employee calls: accepted staff join as active employees (id = call_id)."""
     t = tables(spark, source)
     done = publish("create-employees", create_employees_outcomes(t),
-                   {"employees_added": lambda o: not_held(new_employees(o), t.employees)}, out_dir)
+                   {"employees_added": lambda o: not_held(new_employees(o), t.employees),
+                    "employees": lambda o: t.employees.unionByName(not_held(new_employees(o), t.employees))}, out_dir)
     return done.select("call_id", "ts", "actor_id", "phone", "error_code", "new_id")
 
 

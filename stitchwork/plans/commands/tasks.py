@@ -261,7 +261,9 @@ def create_tasks(spark: SparkSession, source, out_dir: str | None = None) -> Dat
     """Apply create_task calls: accepted ones are added as pending tasks. One outcome row per
     distinct call."""
     t = tables(spark, source)
-    done = publish("create-tasks", create_task_outcomes(spark, t), {"tasks_added": lambda o: not_held(new_tasks(o), t.tasks)}, out_dir)
+    done = publish("create-tasks", create_task_outcomes(spark, t), {
+        "tasks_added": lambda o: not_held(new_tasks(o), t.tasks),
+        "tasks": lambda o: t.tasks.unionByName(not_held(new_tasks(o), t.tasks))}, out_dir)
     return done.select("call_id", "ts", "actor_id", "batch_id", "employee_id", "stage", "planned_quantity", "rate_per_unit", "error_code")
 
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.domains import OPEN_TASK_STATUSES
 from ..functions.money import fabric_costs, ratio, sum_or_zero, total, zero
 from ..operators.ledger import distinct_ledger
 from ..sources.tables import tables
@@ -65,6 +66,21 @@ def batch_cost(spark: SparkSession, source) -> DataFrame:
     return batch_cost_of(t.batches, t.expenses, t.work_records)
 
 
+def batch_forecast(spark: SparkSession, source) -> DataFrame:
+    """What each running batch will cost and earn once its open tasks are finished: the cost so far, plus
+    the missing pieces of pending and started tasks at their current rates."""
+    t = tables(spark, source)
+    missing = (F.col("planned_quantity").cast("long") - F.col("completed_quantity"))
+    todo = (t.tasks.where(F.col("status").isin(*OPEN_TASK_STATUSES) & (missing > 0))
+            .groupBy("batch_id").agg(F.sum(missing).alias("open_pieces"), F.sum(total(missing.cast("decimal(20,0)") * F.col("rate_per_unit"))).alias("open_pay")))
+    running = t.batches.where(F.col("status").isin("active", "paused"))
+    out = batch_cost_of(running, t.expenses, t.work_records).join(todo, "batch_id", "left")
+    out = out.withColumn("open_pay", total(F.coalesce("open_pay", zero())))
+    out = out.withColumn("forecast_cost", total(F.col("total_cost") + F.col("open_pay")))
+    return out.select("batch_id", "total_cost", F.coalesce("open_pieces", F.lit(0).cast("long")).alias("open_pieces"), "open_pay", "forecast_cost",
+                      "revenue", total(F.col("revenue") - F.col("forecast_cost")).alias("forecast_profit"))
+
+
 def monthly_results(spark: SparkSession, source) -> DataFrame:
     """The factory's result by month: revenue and cost of the batches completed in it, less the
     overhead that no batch carries."""

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from ..functions.money import sum_or_zero, total, zero
 from ..operators.ledger import distinct_ledger
-from ..operators.numbering import initials, newest_first, number_rows
+from ..operators.numbering import initials, newest_first, number_rows, oldest_first
+from ..operators.running import running_total
 from ..sources.tables import tables
 
 BALANCE_COLUMNS = ["accrued", "paid", "bonus", "penalty", "balance"]
@@ -100,6 +101,25 @@ def money_totals(spark: SparkSession, source) -> DataFrame:
     return expenses.crossJoin(accrued).crossJoin(owed)
 
 
+def pay_arrears(spark: SparkSession, source) -> DataFrame:
+    """Booked work that is not paid for yet, payouts settling an employee's oldest work first.
+
+    Penalties settle work too, and bonuses take from what settles. One row per ledger row that is not
+    fully covered, with the part of it that is unpaid.
+    """
+    t = tables(spark, source)
+    work = distinct_ledger(t.work_records.select("id", "employee_id", "batch_id", "created_at", "total_amount")).where("total_amount > 0")
+    work = running_total(work, total("total_amount"), ["employee_id"], [F.col("created_at").asc_nulls_last(), F.col("id").asc()],
+                         oldest_first("created_at"), "earned")
+    paid = payments_by_employee(t.payments)
+    figure = lambda c: F.coalesce(F.col(c), zero())
+    settled = paid.select("employee_id", F.greatest(figure("paid") + figure("penalty") - figure("bonus"), zero()).alias("settled"))
+    staff = t.employees.select(F.col("id").alias("employee_id"))
+    open_part = F.least(F.col("earned") - figure("settled"), F.col("total_amount"))
+    return (work.join(staff, "employee_id", "left_semi").join(settled, "employee_id", "left").where(open_part > 0)
+            .select("employee_id", "id", "batch_id", "created_at", "total_amount", total(open_part).alias("unpaid")))
+
+
 def employee_payments(spark: SparkSession, source) -> DataFrame:
     """Each payment numbered within its employee's history, newest first."""
     p = tables(spark, source).payments

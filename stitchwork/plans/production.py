@@ -230,3 +230,29 @@ def batch_cards(spark: SparkSession, source) -> DataFrame:
         F.array().cast(work_t).alias("work_history"),
         F.lit(None).cast(cost.schema["cost"].dataType).alias("cost"))
     return manager_cards.unionByName(own_cards)
+
+
+def stage_output(spark: SparkSession, source) -> DataFrame:
+    """What each production stage turned out month by month, with how many people and at what pay, and how
+    long the batches that have left the stage had stayed in it.
+
+    A stay lasts from the batch's first to its last booked work of the stage, and counts in the month of
+    the last. The middle stays are found by position, so no task holds a whole month.
+    """
+    t = tables(spark, source)
+    month = lambda ts: F.trunc(ts, "month")
+    ledger = distinct_ledger(t.work_records.select("id", "batch_id", "employee_id", "stage", "quantity", "total_amount", "created_at"))
+    output = (ledger.groupBy(month("created_at").alias("month"), "stage", "employee_id")
+              .agg(F.sum("quantity").alias("pieces"), F.sum(total("total_amount")).alias("pay"))
+              .groupBy("month", "stage").agg(F.sum("pieces").alias("pieces"), F.count("employee_id").alias("workers"), total(F.sum("pay")).alias("pay")))
+    at = t.batches.select(F.col("id").alias("batch_id"), position("current_stage", BATCH_STAGES).alias("at"))
+    stays = (ledger.where(F.col("stage").isin(*WORKING_STAGES)).groupBy("batch_id", "stage")
+             .agg(F.min("created_at").alias("first"), F.max("created_at").alias("last")).join(at, "batch_id")
+             .where(F.col("at") > position("stage", BATCH_STAGES))
+             .select(month("last").alias("month"), "stage", "batch_id", ((F.unix_micros("last") - F.unix_micros("first")) / 3.6e9).alias("hours")))
+    stays = number_rows(stays, [F.col("hours"), F.col("batch_id")], part=F.floor(F.col("hours") / 24), by=["month", "stage"])
+    left = stays.groupBy("month", "stage").agg(F.count("*").alias("batches_left"))
+    middle = (stays.join(left, ["month", "stage"]).where((F.col("pos") * 2).between(F.col("batches_left"), F.col("batches_left") + 2))
+              .groupBy("month", "stage").agg(F.first("batches_left").alias("batches_left"), F.avg("hours").alias("median_hours")))
+    return output.join(middle, ["month", "stage"], "left").select(
+        "month", "stage", "pieces", "workers", "pay", F.coalesce("batches_left", F.lit(0).cast("long")).alias("batches_left"), "median_hours")

@@ -32,6 +32,9 @@ QUERIES = {
     "monthly_results": costing.monthly_results,
     "monthly_pay_ledger": payroll.monthly_pay_ledger,
     "localize_report": reports.localize_report,
+    "batch_forecast": costing.batch_forecast,
+    "pay_arrears": payroll.pay_arrears,
+    "stage_output": production.stage_output,
 }
 
 
