@@ -9,8 +9,8 @@ by estimated cost. A set whose elements leave too many segments empty is filed a
 hashing, so no pair is missed.
 
 What is wanted is who belongs together, so pairs need not be listed. Equal sets count as one. Every
-set is first compared with one leader of each of its files; only files that still hold several
-components are then compared pair by pair. A bitmap of each set, whose differing bits cannot exceed
+set is first compared with one leader of each of its files, then with the most alike members of files
+that still hold several components; only what is open after that is compared pair by pair. A bitmap of each set, whose differing bits cannot exceed
 the differing elements, rules most pairs out before their texts are fetched for the exact test.
 
 Defined cases: a text with fewer words than a run has its whole sequence as its one element; a null
@@ -96,10 +96,10 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def bitmap(codes: np.ndarray) -> bytes:
-    """As many bits as there are elements or more, each telling whether an odd number fall on it."""
+    """Four times as many bits as there are elements or more, each telling whether an odd number fall on it."""
     if not len(codes):
         return b""
-    bits = 1 << max(6, int(len(codes) - 1).bit_length())
+    bits = 1 << max(8, int(4 * len(codes) - 1).bit_length())
     odd = np.bincount((codes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -255,8 +255,28 @@ def _exact_links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int,
     return corpus.keep_table(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long"), "links")
 
 
-def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int, percent: int) -> DataFrame:
-    """Pairs that share a file but not yet a component, unless their bitmaps rule them out.
+def _spanning(component_a: np.ndarray, component_b: np.ndarray) -> list[int]:
+    """Places of the pairs that would each join two groups, if all of them held; earlier pairs come first."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = x = above.get(up, up)
+        return x
+
+    kept = []
+    for i, (x, y) in enumerate(zip(component_a.tolist(), component_b.tolist())):
+        x, y = top(x), top(y)
+        if x != y:
+            above[x] = y
+            kept.append(i)
+    return kept
+
+
+def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int, percent: int, likely: bool = False) -> DataFrame:
+    """Pairs that share a file but not yet a component, unless their bitmaps rule them out. If
+    ``likely``, only the most alike by their bitmaps that would join all components if they held: in each
+    task, fewer pairs than there are members.
 
     Files with the same leader are handled together. Members of large ones are dealt into tiles,
     and each task compares two tiles, so no task holds a whole large file.
@@ -280,8 +300,9 @@ def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int
         order = np.argsort(known)
         known, sizes = known[order], profiles.column("n").to_numpy()[order]
         bitmaps = profiles.column("bitmap").take(pa.array(order)).to_pylist()
-        # Folded to 64 bits, bitmaps of small sets are compared many at once.
-        folded = np.array([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64)) for b in bitmaps], np.uint64)
+        # Folded to 256 bits, bitmaps are compared many at once.
+        folded = np.array([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, 4)) for b in bitmaps], np.uint64).reshape(-1, 4)
+        apart = lambda a, b: np.bitwise_count(folded[a] ^ folded[b]).sum(axis=1, dtype=np.int64)
         file, key, component = (members.column(c).to_numpy() for c in ("file", "key", "component"))
         order = np.lexsort((key, file))
         file, at, component = file[order], np.searchsorted(known, key[order]), component[order]
@@ -290,18 +311,26 @@ def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int
         while len(left := left[left < len(file) - step]) and len(left := left[file[left] == file[left + step]]):
             right = left + step
             a, b = at[left], at[right]
-            differing = np.bitwise_count(folded[a] ^ folded[b]).astype(np.int64)
             fits = (component[left] != component[right]) & (
-                100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b])) & (
-                differing * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent))
+                100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+            a, b = a[fits], b[fits]
+            fits = apart(a, b) * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent)
             fresh.append(np.minimum(a, b)[fits] * len(known) + np.maximum(a, b)[fits])
             if sum(map(len, fresh)) > 1_000_000:
                 seen, fresh = np.unique(np.concatenate([seen, *fresh])), []
             step += 1
         seen = np.unique(np.concatenate([seen, *fresh]))
         a, b = seen // max(len(known), 1), seen % max(len(known), 1)
+        if likely:
+            part = np.zeros(len(known), np.int64)
+            part[at] = component
+            order = np.argsort(apart(a, b) / (sizes[a] + sizes[b]), kind="stable")
+            a, b = a[order], b[order]
         kept = np.array([_may_link(bitmaps[i], bitmaps[j], int(sizes[i]), int(sizes[j]), percent)
                          for i, j in zip(a.tolist(), b.tolist())], bool)
+        if likely:
+            a, b = a[kept], b[kept]
+            kept = _spanning(part[a], part[b])
         return pa.table({"a": known[a[kept]], "b": known[b[kept]]})
 
     return rows.groupBy("task").cogroup(maps.groupBy("for_task")).applyInArrow(compare, "a long, b long").distinct()
@@ -323,8 +352,11 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     led = corpus.keep_table(_check_pairs(led, sets, percent), "led-pairs")
     links = _exact_links(led, sets, docs, width, percent)
     labels = connected_components(links)
-    pairs = corpus.keep_table(open_pairs(files, labels, sets, shards, percent), "open-pairs")
-    labels = connected_components(links.unionByName(_exact_links(pairs, sets, docs, width, percent)))
+    # First the few pairs that are likely to join what is open, then all that are open still.
+    for likely in (True, False):
+        pairs = corpus.keep_table(open_pairs(files, labels, sets, shards, percent, likely), "open-pairs")
+        links = links.unionByName(_exact_links(pairs, sets, docs, width, percent))
+        labels = connected_components(links)
 
     rows = (profiles.select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
             .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "key"))))
