@@ -6,13 +6,13 @@ each fires on good ones and on each kind of bad ones, and so how likely each doc
 who fired. Those probabilities are the labels on which a linear scorer over hashed words is trained;
 the scorer decides.
 
-The labellers' lists of abusive words start from common English insults. Words in other languages are
-added from a sample of documents that people marked as toxic or not, bounded by ``MARKED_DOCS``.
+The labellers' lists of abusive words are learned, in whatever languages the corpus has, from a sample of
+documents that people marked as toxic or not, bounded by ``MARKED_DOCS``. Without marks they are empty.
 
 Probabilities come from counts over the whole corpus. The scorer is trained on a sample bounded by
 ``TRAINED_DOCS`` and applied to every document.
 
-Defined cases: a null or empty text shows no sign and scores as such. Repeated rows score alike.
+Defined cases: without anything to learn from, every document is good. A null or empty text shows no sign and scores as such. Repeated rows score alike.
 Texts are read whole.
 """
 
@@ -41,30 +41,27 @@ LEAST_HITS = 0.3
 MARKED_DOCS = 20_000
 # A word counts as abusive if so many marked documents with it are toxic, and this share of them.
 LEAST_TOXIC, TOXIC_SHARE = 5, 0.9
-# Insults in English, as two labellers see them.
-NAMES = ["idiot", "moron", "loser", "clown", "scum", "imbecile", "cretin", "jerk", "creep", "bastard"]
-TAUNTS = ["stupid", "pathetic", "worthless", "disgusting", "trash", "dumb", "ugly", "filthy", "garbage"]
-LABELLERS = ["symbols", "table", "shouting", "exclaiming", "stuttering", "monotonous", "names", "taunts", "abuse"]
+# Two labellers share the abusive words between them, so that each can be judged by the other.
+LABELLERS = ["symbols", "table", "shouting", "exclaiming", "stuttering", "monotonous", "abuse 1", "abuse 2", "much abuse"]
 # Kinds of bad documents, by the labellers that tend to fire on them.
-KINDS = [["symbols"], ["table"], ["shouting", "exclaiming"], ["stuttering", "monotonous"], ["names", "taunts", "abuse"]]
+KINDS = [["symbols"], ["table"], ["shouting", "exclaiming"], ["stuttering", "monotonous"], ["abuse 1", "abuse 2", "much abuse"]]
 
 _MARKS = np.zeros(256, bool)
 _MARKS[list(b"%$#*&|<>{}~^=+\\@")] = True
 
 
-def _codes(words: list[str]) -> np.ndarray:
-    # An insult may close a sentence or a clause.
-    return corpus.word_codes(pa.array([w + end for w in words for end in ("", ".", ",", "!", "?")]))[0]
+def _drawn(key: str, share: float) -> F.Column:
+    """Whether a row is in a sample of this share, however small."""
+    return F.pmod(F.xxhash64(key, F.lit(1)), F.lit(1 << 53)) < share * (1 << 53)
 
 
-def abusive_words(docs: DataFrame | None = None, marks: DataFrame | None = None) -> tuple[np.ndarray, np.ndarray]:
+def abusive_words(docs: DataFrame, marks: DataFrame | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Two lists of word codes. ``marks`` has doc_id and toxic (0 or 1)."""
-    names, taunts = _codes(NAMES), _codes(TAUNTS)
     if marks is None:
-        return names, taunts
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     marks = marks.where("toxic is not null")
     count = marks.count()
-    marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(MARKED_DOCS / max(count, MARKED_DOCS) * 1_000_000))
+    marks = marks.where(_drawn("doc_id", MARKED_DOCS / max(count, MARKED_DOCS)))
     marks = marks.select(F.col("doc_id").alias("marked"), "toxic").limit(2 * MARKED_DOCS)
     taught = docs.join(F.broadcast(marks), F.col("doc_id") == F.col("marked")).select("text", "toxic").dropDuplicates(["text"])
 
@@ -87,7 +84,7 @@ def abusive_words(docs: DataFrame | None = None, marks: DataFrame | None = None)
     learned = counted.where((F.col("toxic") >= LEAST_TOXIC) & (F.col("toxic") >= TOXIC_SHARE * F.col("seen")))
     learned = learned.select("word").toArrow().column("word").to_numpy().view(np.uint64)
     odd = (learned & np.uint64(1)).astype(bool)
-    return np.union1d(names, learned[odd]), np.union1d(taunts, learned[~odd])
+    return learned[odd], learned[~odd]
 
 
 def signs(texts: pa.Array, abusive: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,12 +104,12 @@ def signs(texts: pa.Array, abusive: tuple[np.ndarray, np.ndarray]) -> tuple[np.n
     window = (np.cumsum(windows) - windows)[owner] + (np.arange(len(codes)) - offsets[owner]) // WINDOW
     pairs = np.unique(window * np.int64(1 << 32) + (codes >> np.uint64(33)).astype(np.int64))
     distinct = np.bincount(np.repeat(np.arange(len(texts)), windows)[pairs >> 32], minlength=len(texts)) / words
-    names, taunts = np.isin(codes, abusive[0]), np.isin(codes, abusive[1])
-    insults = np.bincount(owner[names | taunts], minlength=len(texts))
+    first, second = np.isin(codes, abusive[0]), np.isin(codes, abusive[1])
+    insults = np.bincount(owner[first | second], minlength=len(texts))
     fired = np.stack([
         bytes_of(_MARKS) > 0.04, share(codes == corpus.word_codes(pa.array(["|"]))[0][0]) > 0.1,
         bytes_of(upper) > 0.25, bytes_of(bang) > 0.02, share(again) > 0.15, (distinct < 0.3) & (words >= 20),
-        share(names) > 0, share(taunts) > 0, insults >= 2], axis=1)
+        share(first) > 0, share(second) > 0, insults >= 2], axis=1)
     return fired, codes, owner
 
 
@@ -192,14 +189,13 @@ def judge_documents(docs: DataFrame, marks: DataFrame | None = None, into: str =
             yield pa.RecordBatch.from_arrays(
                 [pa.array(fired @ (1 << np.arange(len(LABELLERS)))), pa.array(parts, pa.binary())], ["mask", "features"])
 
-    part = min(1.0, TRAINED_DOCS / max(counts.sum(), 1))
-    draw = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < int(part * 1_000_000)
+    draw = _drawn("text", TRAINED_DOCS / max(counts.sum(), TRAINED_DOCS))
     # Equal texts teach nothing new, and could otherwise fill the sample.
     taught = text.where(draw).dropDuplicates(["text"]).mapInArrow(sample, "mask long, features binary").limit(2 * TRAINED_DOCS).toArrow()
     lists = [np.frombuffer(x.as_buffer(), np.int32) for x in taught.column("features")]
     labels = np.array([bad[m] for m in taught.column("mask").to_pylist()])
     owners = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
-    weights, bias = _train(owners, np.concatenate([*lists, np.empty(0, np.int32)]).astype(np.int64), labels) if len(lists) else (np.zeros(FEATURES), 0.0)
+    weights, bias = _train(owners, np.concatenate([*lists, np.empty(0, np.int32)]).astype(np.int64), labels) if len(lists) else (np.zeros(FEATURES), -30.0)
     weights = weights.astype(np.float32)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,12 +62,12 @@ def test_monotonous_texts_are_seen_at_any_length():
     rnd = random.Random(7)
     varied = " ".join(f"word{rnd.randrange(3000)}" for _ in range(50_000))
     texts = [" ".join((line * 5000)[:n]) for n in (1999, 2000, 2001, 50_000)] + [varied, None, "one two"]
-    fired, _, _ = weak_labels.signs(pa.array(texts), weak_labels.abusive_words())
+    fired, _, _ = weak_labels.signs(pa.array(texts), (np.empty(0, np.uint64),) * 2)
     assert fired[:, weak_labels.LABELLERS.index("monotonous")].tolist() == [True] * 4 + [False] * 3
 
 
 def test_label_model_tells_kinds_apart_and_leaves_clean_documents():
-    seen = {(): 900, ("symbols",): 40, ("table", "symbols"): 20, ("names", "taunts", "abuse"): 60}
+    seen = {(): 900, ("symbols",): 40, ("table", "symbols"): 20, ("abuse 1", "abuse 2", "much abuse"): 60}
     patterns = np.array([[float(name in signs) for name in weak_labels.LABELLERS] for signs in seen])
     for share in (1.0, 0.2):  # a small corpus is judged alike
         bad = weak_labels.learn_labels(patterns, np.array([*seen.values()]) * share)
@@ -89,8 +89,18 @@ def test_classifier_rejects_junk_and_abuse_and_keeps_the_rest(spark):
         rows.append((i, " ".join(words), "kept as is"))
     rows += [(1000, None, None), (1001, "", ""), (None, "one", None), (5, rows[5][1], "again")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, mask string")
-    judged = weak_labels.judge_documents(docs).collect()
+    marks = spark.createDataFrame([(i, int(i % 10 == 1)) for i in range(0, 400, 3)] + [(7, None), (None, 1)], "doc_id long, toxic int")
+    judged = weak_labels.judge_documents(docs, marks).collect()
     assert sorted(map(str, (r["doc_id"] for r in judged))) == sorted(str(r[0]) for r in rows)
     bad = {r["doc_id"] for r in judged if r["badness"] >= 0.5}
     assert bad == {i for i in range(400) if i % 10 < 2}
-    assert weak_labels.judge_documents(docs.limit(0)).count() == 0
+    assert weak_labels.judge_documents(docs.limit(0), marks).count() == 0
+
+
+def test_small_samples_still_teach(spark, monkeypatch):
+    draw = lambda share: spark.range(1 << 18).where(weak_labels._drawn("id", share)).count()
+    assert draw(1.0) == 1 << 18 and 0 < draw(1e-4) < 80
+    # Without anything to learn from, nothing is rejected.
+    monkeypatch.setattr(weak_labels, "TRAINED_DOCS", 0)
+    docs = spark.createDataFrame([(i, f"$$$ {i}") for i in range(20)], "doc_id long, text string")
+    assert weak_labels.judge_documents(docs).where("badness >= 0.5").count() == 0
