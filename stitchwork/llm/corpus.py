@@ -24,7 +24,8 @@ from stitchwork.session import scratch_path
 BLOCK_BYTES = 32 << 20
 # Corpus bytes for each shard of an exchange, which bounds what one shard holds in memory.
 SHARD_BYTES = 16 << 20
-_STRIDE = 4 << 20
+# Bytes whose word codes are computed at once.
+_STRIDE = 1 << 18
 
 _rng = np.random.default_rng(20240229)
 _BYTE_CODES = _rng.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -48,6 +49,14 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """A name for a new column that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def count_shards(docs: DataFrame, text: str = "text") -> int:
     """Shards for an exchange, in proportion to the corpus."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0

@@ -47,8 +47,8 @@ def _matches(text: Column, order: int) -> Column:
     return F.when(text.rlike(pattern), found)
 
 
-def find_secrets(docs: DataFrame, keep: list[str], repository: str = "doc_id", owner: str = "source") -> DataFrame:
-    """Every row's ``keep`` columns with ``secrets``: its spans in order of start, then kind.
+def find_secrets(docs: DataFrame, keep: list[str], repository: str = "doc_id", owner: str = "source", into: str = "secrets") -> DataFrame:
+    """Every row's ``keep`` columns with ``into``: its spans in order of start, then kind.
 
     A span has kind (a position in ``PATTERNS``), start and end in code points (end exclusive),
     repositories and owners that hold its value, and live, false for widely copied examples.
@@ -74,7 +74,7 @@ def find_secrets(docs: DataFrame, keep: list[str], repository: str = "doc_id", o
     secrets = F.filter("listed", lambda x: (x["kind"] < BASE_KINDS) | (x["live"] & ~F.exists(
         base, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"]))))
     return (rows.select("row", "kept").join(listed, "row", "left")
-            .select("kept.*", F.coalesce(secrets, F.array().cast(listed.schema["listed"].dataType)).alias("secrets")))
+            .select("kept.*", F.coalesce(secrets, F.array().cast(listed.schema["listed"].dataType)).alias(into)))
 
 
 def redact(text: Column, secrets: Column, mark: str = "[SECRET]") -> Column:
