@@ -17,7 +17,8 @@ from stitchwork.llm import bpe, contamination, corpus, secrets, set_join, weak_l
 def reject_bad_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     marks = spark.read.parquet(os.path.join(folder, "labels.parquet"))
-    return weak_labels.judge_documents(docs, marks, into="_badness").where("_badness < 0.5").drop("_badness")
+    badness = corpus.spare_name(docs, "badness")
+    return weak_labels.judge_documents(docs, marks, into=badness).where(F.col(badness) < 0.5).drop(badness)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,13 +31,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     items = spark.read.parquet(os.path.join(folder, "benchmark.parquet"))
-    return contamination.find_items(docs, items, into="_leaked").where(F.size("_leaked") == 0).drop("_leaked")
+    leaked = corpus.spare_name(docs, "leaked")
+    return contamination.find_items(docs, items, into=leaked).where(F.size(leaked) == 0).drop(leaked)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with live-looking secrets replaced by a mark."""
-    found = secrets.find_secrets(docs, docs.columns)
-    clean = secrets.redact(F.col("text"), F.col("secrets"))
+    spans = corpus.spare_name(docs, "secrets")
+    found = secrets.find_secrets(docs, docs.columns, into=spans)
+    clean = secrets.redact(F.col("text"), F.col(spans))
     return found.withColumn("text", clean).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
