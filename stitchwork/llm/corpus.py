@@ -150,3 +150,29 @@ def by_shard(codes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     shard = ((codes >> np.uint64(32)) * np.uint64(shards)) >> np.uint64(32)
     order = np.argsort(shard.astype(np.uint32), kind="stable")
     return order, np.concatenate([[0], np.cumsum(np.bincount(shard.astype(np.int64), minlength=shards))])
+
+
+def pack(values: np.ndarray) -> bytes:
+    """An array in few bytes: the first bytes of all its values, then all second bytes and so on,
+    compressed, so that small numbers take little room whatever their type."""
+    raw = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True) if raw else b""
+
+
+def unpack(cell: pa.Scalar, kind: type) -> np.ndarray:
+    """The array of type ``kind`` that ``pack`` was given."""
+    packed = cell.as_buffer()
+    if not packed or not packed.size:
+        return np.empty(0, kind)
+    size = int.from_bytes(packed[:8].to_pybytes(), "little")
+    raw = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def pack_codes(codes: np.ndarray) -> bytes:
+    """Ascending codes, as the steps between them."""
+    return pack(np.diff(codes, prepend=np.uint64(0)))
+
+
+def unpack_codes(cell: pa.Scalar) -> np.ndarray:
+    return np.cumsum(unpack(cell, np.uint64), dtype=np.uint64)

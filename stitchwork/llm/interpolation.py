@@ -10,6 +10,7 @@ whole training part.
 
 Corpus-wide counts never meet in one place. Texts are encoded once into blocks; each block sends its
 distinct words, pairs and triples with counts to shards, which add them up and answer with the totals.
+Codes travel in order, as the steps between them, and those of pairs and triples have 56 bits.
 
 Defined cases: a null or empty text holds the end symbol alone. Repeated rows are scored, and
 counted, each time. With no training document every word has probability 1. Other columns of the
@@ -30,6 +31,7 @@ from stitchwork.llm import corpus
 
 END = np.uint64(0x5EED0FE2D0C5)
 BEGIN = np.uint64(0xBE61F2A7C3D9)
+SHORT = ~np.uint64(0xFF)
 SCORED, TRAINED, TUNED = 0, 1, 2
 DEPTH = 40
 BUCKETS = 2 * DEPTH  # for contexts of one word, then of two
@@ -46,9 +48,10 @@ SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tok
           "base_score double, score double")
 
 
-def _ints(column: pa.ChunkedArray | pa.Array, row: int, dtype) -> np.ndarray:
-    return np.frombuffer(column[row].as_buffer(), dtype)
-
+def _shard_order(codes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending order of codes, and where each shard begins in it."""
+    order = np.argsort(codes)
+    return order, corpus.by_shard(codes[order], shards)[1]
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,26 +70,27 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([serial]), pa.array([role], pa.int32()), ids]
-                + [pa.array([x.tobytes()], pa.binary()) for x in (offsets, vocabulary, tokens.astype(np.int32))], names)
+                + [pa.array([x], pa.binary()) for x in (corpus.pack(offsets), corpus.pack_codes(vocabulary), corpus.pack(tokens.astype(np.int32)))],
+                names)
             serial += 1
 
 
 def _ngrams(block: pa.RecordBatch | pa.Table, row: int) -> dict:
     """A block's words, its distinct pairs and triples, and for each token the position of its pair
     and triple. ``first`` tells the tokens that begin a text."""
-    vocabulary = _ints(block.column("vocabulary"), row, np.uint64)
-    tokens = _ints(block.column("tokens"), row, np.int32).astype(np.int64)
+    vocabulary = corpus.unpack_codes(block.column("vocabulary")[row])
+    tokens = corpus.unpack(block.column("tokens")[row], np.int32).astype(np.int64)
     before = np.concatenate([[np.searchsorted(vocabulary, END)], tokens[:-1]])
     pairs, at = np.unique(before * len(vocabulary) + tokens, return_inverse=True)
     left, right = vocabulary[pairs // len(vocabulary)], vocabulary[pairs % len(vocabulary)]
-    pair_codes = corpus.mix(left * np.uint64(3) ^ corpus.mix(right + END))
+    pair_codes = corpus.mix(left * np.uint64(3) ^ corpus.mix(right + END)) & SHORT
     first = vocabulary[before] == END
     # The pair before a token, or the beginning of the text.
     context = np.where(first, len(pairs), np.concatenate([[0], at[:-1]]))
     triples, triple_at = np.unique(context * len(vocabulary) + tokens, return_inverse=True)
     left, right = np.append(pair_codes, BEGIN)[triples // len(vocabulary)], vocabulary[triples % len(vocabulary)]
     return {"words": vocabulary, "words_at": tokens, "before": before, "first": first, "pairs": pair_codes, "pairs_at": at,
-            "triples": corpus.mix(left * np.uint64(5) ^ corpus.mix(right + BEGIN)), "triples_at": triple_at}
+            "triples": corpus.mix(left * np.uint64(5) ^ corpus.mix(right + BEGIN)) & SHORT, "triples_at": triple_at}
 
 
 def _contexts(x: dict, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,9 +108,9 @@ def _requests(shards: int):
                 for name in PARTS:
                     codes = x[name]
                     counts = np.bincount(x[name + "_at"], minlength=len(codes)).astype(np.uint32) * np.uint32(role != SCORED)
-                    order, begins = corpus.by_shard(codes, shards)
-                    parts += [(codes[order], begins), (counts[order], begins)]
-                columns = [pa.array([v[b[s]:b[s + 1]].tobytes() for s in range(shards)], pa.binary()) for v, b in parts]
+                    order, begins = _shard_order(codes, shards)
+                    parts += [(corpus.pack_codes, codes[order], begins), (corpus.pack, counts[order], begins)]
+                columns = [pa.array([pack(v[b[s]:b[s + 1]]) for s in range(shards)], pa.binary()) for pack, v, b in parts]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(shards, dtype=np.int32)), pa.array(np.full(shards, batch.column("block")[row].as_py())),
                      pa.array(np.full(shards, role, np.int32)), *columns],
@@ -119,17 +123,17 @@ def _add_up(group: pa.Table) -> pa.Table:
     roles = group.column("role").to_numpy()
     out, figures = {}, []
     for name in PARTS:
-        codes = [_ints(group.column(name), i, np.uint64) for i in range(len(group))]
+        codes = [corpus.unpack_codes(cell) for cell in group.column(name)]
         ends = np.cumsum([len(c) for c in codes])[:-1]
         distinct, at = np.unique(np.concatenate(codes), return_inverse=True)
-        seen = np.concatenate([_ints(group.column(name + "_counts"), i, np.uint32) for i in range(len(group))]).astype(np.int64)
+        seen = np.concatenate([corpus.unpack(cell, np.uint32) for cell in group.column(name + "_counts")]).astype(np.int64)
         tuned = np.repeat(roles == TUNED, [len(c) for c in codes])
         total = np.zeros(len(distinct), np.int64)
         held = np.zeros(len(distinct), np.int64)
         np.add.at(total, at, seen)
         np.add.at(held, at[tuned], seen[tuned])
-        out[name] = [x.tobytes() for x in np.split(total[at], ends)]
-        out[name + "_held"] = [x.tobytes() if r == TUNED else None for r, x in zip(roles, np.split(held[at], ends))]
+        out[name] = [corpus.pack(x) for x in np.split(total[at], ends)]
+        out[name + "_held"] = [corpus.pack(x) if r == TUNED else None for r, x in zip(roles, np.split(held[at], ends))]
         figures += [int((total > 0).sum()), int(total.sum()), int(held.sum())] if name == "words" else []
     once = lambda v: pa.array([v] + [0] * (len(group) - 1), pa.int64())
     return pa.table({"block": group.column("block"), "shard": group.column("shard"),
@@ -142,9 +146,9 @@ def _answered(x: dict, answers: pa.Table, shards: int, suffix: str = "") -> list
     rows = np.argsort(answers.column("shard").to_numpy())
     found = []
     for name in PARTS:
-        order, _ = corpus.by_shard(x[name], shards)
+        order, _ = _shard_order(x[name], shards)
         counts = np.empty(len(order), np.int64)
-        counts[order] = np.concatenate([_ints(answers.column(name + suffix), int(i), np.int64) for i in rows])
+        counts[order] = np.concatenate([corpus.unpack(answers.column(name + suffix)[int(i)], np.int64) for i in rows])
         found.append(counts)
     return found
 
@@ -170,8 +174,8 @@ def _learn_weights(answers: DataFrame, blocks: DataFrame, shards: int, total: in
         pair, word = pairs[x["pairs_at"][some]], words[x["words_at"][some]]
         p = np.stack(np.broadcast_arrays(*_estimates(triples, two, pair, one, word, total - held, known))).astype(np.float32)
         seen = np.bincount(x["triples_at"], minlength=len(triples)).astype(np.float32)
-        return pa.table({"buckets": pa.array([_bucket(one, two).astype(np.uint8).tobytes()], pa.binary()),
-                         "seen": pa.array([seen.tobytes()], pa.binary()), "estimates": pa.array([p.tobytes()], pa.binary())})
+        return pa.table({"buckets": pa.array([corpus.pack(_bucket(one, two).astype(np.uint8))], pa.binary()),
+                         "seen": pa.array([corpus.pack(seen)], pa.binary()), "estimates": pa.array([corpus.pack(p.ravel())], pa.binary())})
 
     tuned = blocks.where(F.col("role") == TUNED)
     asked = answers.where(F.col("words_held").isNotNull())
@@ -183,9 +187,9 @@ def _learn_weights(answers: DataFrame, blocks: DataFrame, shards: int, total: in
         sums = np.zeros((ESTIMATES, BUCKETS))
         for batch in batches:
             for row in range(len(batch)):
-                buckets = _ints(batch.column("buckets"), row, np.uint8)
-                share = _ints(batch.column("estimates"), row, np.float32).reshape(ESTIMATES, -1) * weights[:, buckets]
-                share *= _ints(batch.column("seen"), row, np.float32) / share.sum(axis=0)
+                buckets = corpus.unpack(batch.column("buckets")[row], np.uint8)
+                share = corpus.unpack(batch.column("estimates")[row], np.float32).reshape(ESTIMATES, -1) * weights[:, buckets]
+                share *= corpus.unpack(batch.column("seen")[row], np.float32) / share.sum(axis=0)
                 sums += np.stack([np.bincount(buckets, s, BUCKETS) for s in share])
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(ESTIMATES * BUCKETS)), pa.array(sums.ravel())], ["cell", "mass"])
 
@@ -203,6 +207,8 @@ def _learn_weights(answers: DataFrame, blocks: DataFrame, shards: int, total: in
     # A context never seen has nothing after it.
     weights[0, :DEPTH] = 0
     weights[1, 0] = 0
+    if not total:
+        weights[2] = 0
     return weights / weights.sum(axis=0)
 
 
@@ -232,7 +238,7 @@ def score_documents(docs: DataFrame, held_out, tuning) -> DataFrame:
         p = np.zeros(len(word))
         for weight, estimate in zip(weights, _estimates(triples[x["triples_at"]], two, pairs[x["pairs_at"]], one, word, total, known)):
             p += weight[buckets] * estimate
-        offsets = _ints(left.column("offsets"), 0, np.int64)
+        offsets = corpus.unpack(left.column("offsets")[0], np.int64)
         by_text = lambda v: np.add.reduceat(v, offsets[:-1])
         ids = left.column("doc_id").combine_chunks().flatten()
         same = lambda v, kind: pa.array([v] * len(ids), kind)
