@@ -89,16 +89,27 @@ def payroll_balances(spark: SparkSession, source) -> DataFrame:
 
 
 def money_totals(spark: SparkSession, source) -> DataFrame:
-    """All expenses, all accrued pay (anyone's), and the balance still owed to active staff."""
+    """All expenses, all accrued pay (anyone's), and the balance still owed to active staff.
+
+    Ledger, payments and staff are stacked and summed per employee, so ledger copies are removed
+    once for both figures and nothing is joined.
+    """
     t = tables(spark, source)
     expenses = t.expenses.agg(sum_or_zero(total("amount")).alias("total_expenses"))
-    accrued = distinct_ledger(t.work_records.select("id", "total_amount")).agg(
-        sum_or_zero(total("total_amount")).alias("total_accrued"))
-    active = t.employees.where(F.col("status") == "active").select(F.col("id").alias("employee_id"))
-    owed = with_balances(active, t.work_records, t.payments, key="employee_id").agg(
-        sum_or_zero(F.col("balance")).alias("total_balance"))
-    # Three one-row aggregates; the cross join of single rows is constant size.
-    return expenses.crossJoin(accrued).crossJoin(owed)
+    entry = lambda accrued, owed, active: ["employee_id", accrued.alias("accrued"), owed.alias("owed"), active.alias("active")]
+    amount, kind = total("amount"), F.col("type")
+    ledger = distinct_ledger(t.work_records.select("id", "employee_id", "total_amount"))
+    paid = t.payments.where(kind.isin("salary", "advance", "penalty", "bonus"))
+    staff = t.employees.where(F.col("status") == "active").withColumnRenamed("id", "employee_id")
+    entries = (ledger.select(*entry(total("total_amount"), total("total_amount"), F.lit(False)))
+               .unionByName(paid.select(*entry(zero(), total(F.when(kind == "bonus", amount).otherwise(-amount)), F.lit(False))))
+               .unionByName(staff.select(*entry(zero(), zero(), F.lit(True)))))
+    people = entries.groupBy("employee_id").agg(
+        F.sum("accrued").alias("accrued"), F.sum("owed").alias("owed"), F.bool_or("active").alias("active"))
+    pay = people.agg(sum_or_zero(F.col("accrued")).alias("total_accrued"),
+                     sum_or_zero(F.when(F.col("active"), F.col("owed"))).alias("total_balance"))
+    # Two one-row aggregates; the cross join of single rows is constant size.
+    return expenses.crossJoin(pay)
 
 
 def pay_arrears(spark: SparkSession, source) -> DataFrame:

@@ -126,11 +126,28 @@ def recent_batches(spark: SparkSession, source, k: int = 5) -> DataFrame:
     return top.select("pos", "id", "name", "current_stage", "status", "planned_quantity")
 
 
+def _since_newest(work_records: DataFrame, k: int) -> DataFrame:
+    """The ledger from a time on that leaves at least the k newest ids in it.
+
+    Finding that time takes only the k newest rows of each partition, and the scan then skips
+    whatever is older. Where copies fill the newest rows, the search goes on without their ids.
+    """
+    found = {}
+    dated = work_records.where(F.col("created_at").isNotNull()).select("id", "created_at")
+    while len(found) < k:
+        newest = (dated.where(~F.col("id").isin(list(found))).orderBy(F.col("created_at").desc(), "id").limit(k)
+                  .select("id", F.unix_micros("created_at")).collect())
+        if not newest:
+            return work_records
+        found.update(map(tuple, newest))
+    return work_records.where(F.col("created_at") >= F.timestamp_micros(F.lit(min(found.values()))))
+
+
 def recent_work(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """The k newest distinct ledger rows, then those whose worker and batch exist, with names."""
     t = tables(spark, source)
-    led = distinct_ledger(t.work_records.select("id", "employee_id", "batch_id", "quantity", "total_amount",
-                                                "created_at"))
+    led = distinct_ledger(_since_newest(t.work_records, k).select(
+        "id", "employee_id", "batch_id", "quantity", "total_amount", "created_at"))
     top = _numbered_top(led, [F.col("created_at").desc_nulls_last(), F.col("id").asc()], k)
     emp = t.employees.select(F.col("id").alias("_eid"), F.col("full_name").alias("employee_name"))
     bat = t.batches.select(F.col("id").alias("_bid"), F.col("name").alias("batch_name"))
