@@ -8,8 +8,9 @@ linked ones form components; all but a component's first paragraph are to be rem
 compared with two leaders of its bands; bands that then still hold several components, as those of
 common phrases do, are compared pair by pair.
 
-Most paragraphs collide with none. A bitmap of fixed size marks the band values that occur twice in
-the corpus, and only paragraphs that hit it are written and shuffled.
+Most paragraphs collide with none. One bitmap of fixed size marks the band values that occur twice in
+the corpus, another those that unlike paragraphs share. Only paragraphs that hit either are written,
+and only those that hit the second, which may have near copies, with their runs.
 
 Defined cases: a null or empty text has no passages. A repeated row's text is a repeated passage.
 Texts are read whole. Passages shorter than ``LEAST_WORDS`` are left alone, as common phrases.
@@ -37,6 +38,7 @@ REACH = 4  # a cut is the smallest hash among so many words to either side
 BANDS = 4
 LEAST_WORDS = 20
 BIT_COUNT = 26
+OWN_BITS = np.uint64(24)
 TEXT_BYTES = 4 << 20
 
 
@@ -63,33 +65,44 @@ def _paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return runs, starts, owner[starts], starts - begins[owner[starts]], digests, bands
 
 
-def _repeated_bands(docs: DataFrame, shards: int) -> np.ndarray:
-    """A bitmap of the band values that occur at least twice in the corpus."""
+def _shared_bands(docs: DataFrame, shards: int) -> np.ndarray:
+    """Two bitmaps of band values: those that occur at least twice in the corpus, and those of at
+    least two different paragraphs.
+
+    A band value travels as 40 bits of its own and 24 of its paragraph's digest.
+    """
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.text_blocks(batches, limit=2 * TEXT_BYTES):
-            values, seen = np.unique(_paragraphs(batch.column("text"))[-1], return_counts=True)
-            order, begins = corpus.by_shard(values, shards)
-            cut = lambda v: pa.array([v[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])], pa.binary())
+            digests, bands = _paragraphs(batch.column("text"))[-2:]
+            values, seen = np.unique(bands >> OWN_BITS << OWN_BITS | digests >> np.uint64(40), return_counts=True)
+            _, begins = corpus.by_shard(values, shards)
+            parts = [slice(a, b) for a, b in zip(begins[:-1], begins[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(shards, dtype=np.int32)), cut(values[order]), cut(seen[order] > 1)], ["shard", "bands", "again"])
+                [pa.array(np.arange(shards, dtype=np.int32)), pa.array([corpus.pack_codes(values[x]) for x in parts], pa.binary()),
+                 pa.array([corpus.pack(seen[x] > 1) for x in parts], pa.binary())], ["shard", "bands", "again"])
 
     def mark(group: pa.Table) -> pa.Table:
-        join = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group.column(name)])
-        values, again = join("bands", np.uint64), join("again", bool)
+        values = np.concatenate([corpus.unpack_codes(x) for x in group.column("bands")])
+        again = np.concatenate([corpus.unpack(x, bool) for x in group.column("again")])
         distinct, at = np.unique(values, return_inverse=True)
-        twice = np.bincount(at, 1 + again, len(distinct)) > 1
-        bits = (distinct[twice] >> np.uint64(64 - BIT_COUNT)).astype(np.int64)
-        low = int(bits.min(initial=1 << BIT_COUNT)) // 8
-        part = np.zeros(int(bits.max(initial=0)) // 8 - low + 1 if len(bits) else 0, np.uint8)
-        np.bitwise_or.at(part, bits // 8 - low, (1 << (bits % 8)).astype(np.uint8))
-        return pa.table({"low": pa.array([low]), "part": pa.array([part.tobytes()], pa.binary())})
+        unlike = np.flatnonzero(distinct[1:] >> OWN_BITS == distinct[:-1] >> OWN_BITS)
+        twice = np.append(np.flatnonzero(np.bincount(at, 1 + again, len(distinct)) > 1), unlike)
+        lows, parts = [], []
+        for found in (twice, unlike):
+            bits = (distinct[found] >> np.uint64(64 - BIT_COUNT)).astype(np.int64)
+            low = int(bits.min(initial=1 << BIT_COUNT)) // 8
+            part = np.zeros(int(bits.max(initial=0)) // 8 - low + 1 if len(bits) else 0, np.uint8)
+            np.bitwise_or.at(part, bits // 8 - low, (1 << (bits % 8)).astype(np.uint8))
+            lows.append(low)
+            parts.append(part.tobytes())
+        return pa.table({"which": pa.array([0, 1]), "low": pa.array(lows), "part": pa.array(parts, pa.binary())})
 
     sent = docs.select("text").mapInArrow(send, "shard int, bands binary, again binary")
-    bitmap = np.zeros(1 << (BIT_COUNT - 3), np.uint8)
-    # The parts are neighbouring pieces of one bitmap of fixed size.
-    for low, part in sent.groupBy("shard").applyInArrow(mark, "low long, part binary").toLocalIterator():
-        bitmap[low:low + len(part)] |= np.frombuffer(part, np.uint8)
-    return bitmap
+    bitmaps = np.zeros((2, 1 << (BIT_COUNT - 3)), np.uint8)
+    # The parts are neighbouring pieces of bitmaps of fixed size.
+    for which, low, part in sent.groupBy("shard").applyInArrow(mark, "which long, low long, part binary").toLocalIterator():
+        bitmaps[which, low:low + len(part)] |= np.frombuffer(part, np.uint8)
+    return bitmaps
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -137,24 +150,26 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     shards = corpus.count_shards(docs)
-    bitmap = _repeated_bands(docs, shards)
+    bitmaps = _shared_bands(docs, shards)
 
     def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.text_blocks(batches, limit=TEXT_BYTES):
             runs, starts, owner, at, digests, bands = _paragraphs(batch.column("text"))
             bits = (bands >> np.uint64(64 - BIT_COUNT)).astype(np.int64)
-            hit = np.flatnonzero((bitmap[bits // 8] >> (bits % 8).astype(np.uint8) & 1).any(axis=0))
+            again, unlike = bitmaps[:, bits // 8] >> (bits % 8).astype(np.uint8) & 1
+            near = unlike.any(axis=0)
+            hit = np.flatnonzero(again.all(axis=0) | near)  # an exact copy shares all bands
             ends = np.append(starts[1:], len(runs))
-            values = pa.array(bands[:, hit].T.ravel().view(np.int64))
+            values = bands[:, hit].view(np.int64).T.tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(owner[hit])), pa.array(at[hit]), pa.array((ends - starts)[hit]),
-                 pa.array(digests[hit].view(np.int64)), pa.ListArray.from_arrays(pa.array(np.arange(len(hit) + 1) * BANDS, pa.int32()), values),
-                 pa.array([np.unique(runs[starts[i]:ends[i]]).tobytes() for i in hit], pa.binary())],
+                 pa.array(digests[hit].view(np.int64)), pa.array([v if near[i] else None for i, v in zip(hit, values)], pa.list_(pa.int64())),
+                 pa.array([np.unique(runs[starts[i]:ends[i]]).tobytes() if near[i] else None for i in hit], pa.binary())],
                 ["doc_id", "at", "n", "key", "bands", "runs"])
 
     found = corpus.keep_table(docs.mapInArrow(
         colliding, "doc_id long, at long, n long, key long, bands array<long>, runs binary"), "colliding-paragraphs")
-    sets = found.groupBy("key").agg(F.first("bands").alias("bands"), F.first("runs").alias("runs"))
+    sets = found.where("runs is not null").groupBy("key").agg(F.first("bands").alias("bands"), F.first("runs").alias("runs"))
     labels = link_paragraphs(sets, shards).withColumnRenamed("node", "key")
     members = (found.select("doc_id", "at", "n", "key").join(labels, "key", "left")
                .withColumn("component", F.coalesce("component", "key")).drop("key"))
