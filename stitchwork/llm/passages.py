@@ -6,7 +6,7 @@ values over runs of five words, and each value alone is a band, which finds para
 similarity with high recall. Colliding paragraphs are verified by exact Jaccard similarity, and
 linked ones form components; all but a component's first paragraph are to be removed. Each is first
 compared with two leaders of its bands; bands that then still hold several components, as those of
-common phrases do, are compared pair by pair.
+common phrases do, are compared pair by pair. Only links that join components leave a task.
 
 Most paragraphs collide with none. One bitmap of fixed size marks the band values that occur twice in
 the corpus, another those that unlike paragraphs share. Only paragraphs that hit either are written,
@@ -28,8 +28,7 @@ from pyspark.sql import Window
 
 from stitchwork.llm import corpus
 from stitchwork.llm.components import connected_components
-from stitchwork.llm.set_join import bitmap as set_bitmap
-from stitchwork.llm.set_join import open_pairs
+from stitchwork.llm.set_join import link_small
 
 WORDS = 5
 PERCENT = 75
@@ -105,41 +104,12 @@ def _shared_bands(docs: DataFrame, shards: int) -> np.ndarray:
     return bitmaps
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of paragraphs whose runs reach the similarity."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = []
-            for a, b in zip(batch.column("runs_a"), batch.column("runs_b")):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                alike.append(100 * common >= PERCENT * (len(a) + len(b) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    side = lambda s: sets.select(F.col("key").alias(s), F.col("runs").alias(f"runs_{s}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
-
-
 def link_paragraphs(sets: DataFrame, shards: int) -> DataFrame:
     """Components (node, component) of distinct paragraphs (key, bands, runs) that share a band and
     are similar."""
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = [np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column("runs")]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([len(r) for r in runs], pa.int64()), pa.array([set_bitmap(r) for r in runs], pa.binary())],
-                [*batch.schema.names, "n", "bitmap"])
-
-    sets = corpus.keep_table(sets.mapInArrow(profile, "key long, bands array<long>, runs binary, n long, bitmap binary"), "distinct-paragraphs")
-    banded = sets.select("key", F.explode("bands").alias("band"))
-    leaders = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    shared = banded.join(leaders, "band")
-    pairs = (shared.select(F.col("key").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-             .where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = corpus.keep_table(_similar(pairs, sets), "led-paragraphs")
-    files = shared.select(F.col("band").alias("file"), "key", F.col("low").alias("leader"))
-    more = open_pairs(files, connected_components(links), sets, shards, PERCENT)
-    return connected_components(links.unionByName(_similar(more, sets)))
+    sets = corpus.keep_table(sets.select("key", "bands", "runs"), "distinct-paragraphs")
+    files = sets.select("key", F.explode("bands").alias("file"))
+    return connected_components(link_small(files, sets, shards, PERCENT))
 
 
 def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
@@ -177,7 +147,7 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     first = (members.groupBy("component").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("held")).where("held > 1"))
     repeated = members.join(first, "component").select(
         "doc_id", "at", (F.col("at") + F.col("n")).alias("end"), F.col("first.doc_id").alias("first_doc_id"),
-        (~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).alias("removed")).distinct()
+        (~F.struct("doc_id", "at").eqNullSafe(F.col("first"))).alias("removed")).repartition("doc_id").distinct()
     along = Window.partitionBy("doc_id").orderBy("at")
     apart = F.coalesce((F.lag("end").over(along) != F.col("at")) | (F.lag("removed").over(along) != F.col("removed")), F.lit(True))
     spans = repeated.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(along))

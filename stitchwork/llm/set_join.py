@@ -21,7 +21,7 @@ told apart by 64-bit digests. Other columns of the input are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import exp, sqrt
 
@@ -41,6 +41,8 @@ SINGLE_COST = 2
 TEXT_BYTES = 8 << 20
 # Members of a file compared with each other in one task.
 TILE = 2000
+# Pairs of small sets compared at once.
+PAIRS = 20_000
 FILTER_BITS = 1 << 23
 NO_ID = -(1 << 63)
 
@@ -273,28 +275,83 @@ def _spanning(component_a: np.ndarray, component_b: np.ndarray) -> list[int]:
     return kept
 
 
-def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int, percent: int, likely: bool = False) -> DataFrame:
-    """Pairs that share a file but not yet a component, unless their bitmaps rule them out. If
-    ``likely``, only the most alike by their bitmaps that would join all components if they held: in each
-    task, fewer pairs than there are members.
+def _merged(part: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``part`` with the groups a and b made one, pair by pair."""
+    above = np.arange(part.max(initial=0) + 1)
+    for x, y in zip(a.tolist(), b.tolist()):
+        while above[x] != x:
+            x = above[x]
+        while above[y] != y:
+            y = above[y]
+        above[max(x, y)] = min(x, y)
+    while (above != above[above]).any():
+        above = above[above]
+    return above[part]
+
+
+def _deal(files: DataFrame, shards: int) -> DataFrame:
+    """Members of files (file, key, leader, members, component) by the task that compares them.
 
     Files with the same leader are handled together. Members of large ones are dealt into tiles,
     and each task compares two tiles, so no task holds a whole large file.
     """
-    joined = files.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
-    several = joined.groupBy("file").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("members")).where("low <> high")
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
-    rows = (joined.join(several, "file").withColumn("tiles", tiles)
+    rows = (files.withColumn("tiles", F.ceil(F.col("members") / TILE).cast("int"))
             .withColumn("tile", F.pmod(F.hash("key"), F.col("tiles")))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
             .withColumn("task", F.pmod(F.xxhash64("leader", F.least("tile", "other"), F.greatest("tile", "other")), F.lit(8 * shards)))
             .select("task", F.xxhash64("file", F.least("tile", "other"), F.greatest("tile", "other")).alias("file"), "key", "component"))
-    rows = corpus.keep_table(rows, "open-files")
-    maps = (rows.select(F.col("task").alias("for_task"), F.col("key").alias("member")).distinct()
-            .join(sets.select(F.col("key").alias("member"), "n", "bitmap"), "member"))
+    return corpus.keep_table(rows, "open-files")
+
+
+def _with_members(rows: DataFrame, sets: DataFrame, columns: list[str]):
+    """The open files by task, each with these columns of its members."""
+    wanted = rows.select(F.col("task").alias("for_task"), F.col("key").alias("member")).distinct()
+    profiles = wanted.join(sets.select(F.col("key").alias("member"), *columns), "member")
+    return rows.groupBy("task").cogroup(profiles.groupBy("for_task"))
+
+
+def _apart(maps: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(maps[a] ^ maps[b]).sum(axis=1, dtype=np.int64)
+
+
+def _close_pairs(file: np.ndarray, at: np.ndarray, part: np.ndarray, sizes: np.ndarray, maps: np.ndarray,
+                 percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets that share a file but are not in one part, unless sizes or bitmaps of 256 bits rule them
+    out, the most alike first. ``at`` has the members of each file, in order of file."""
+    component = part[at]
+    seen = np.empty(0, np.int64)
+    left, step, fresh = np.arange(len(file)), 1, []
+    while len(left := left[left < len(file) - step]) and len(left := left[file[left] == file[left + step]]):
+        right = left + step
+        a, b = at[left], at[right]
+        fits = (component[left] != component[right]) & (
+            100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
+        a, b = a[fits], b[fits]
+        fits = _apart(maps, a, b) * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent)
+        fresh.append(np.minimum(a, b)[fits] * len(part) + np.maximum(a, b)[fits])
+        if sum(map(len, fresh)) > 1_000_000:
+            seen, fresh = np.unique(np.concatenate([seen, *fresh])), []
+        step += 1
+    seen = np.unique(np.concatenate([seen, *fresh]))
+    a, b = seen // max(len(part), 1), seen % max(len(part), 1)
+    order = np.argsort(_apart(maps, a, b) / (sizes[a] + sizes[b]), kind="stable")
+    return a[order], b[order]
+
+
+def _filed(members: pa.Table, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Files in order, the place in ``known`` of each member, and the component of each place."""
+    file, key, component = (members.column(c).to_numpy() for c in ("file", "key", "component"))
+    order = np.lexsort((key, file))
+    at, part = np.searchsorted(known, key[order]), np.zeros(len(known), np.int64)
+    part[at] = component[order]
+    return file[order], at, part
 
+
+def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int, percent: int, likely: bool = False) -> DataFrame:
+    """Pairs that share a file but not yet a component, unless their bitmaps rule them out. If
+    ``likely``, only the most alike by their bitmaps that would join all components if they held: in each
+    task, fewer pairs than there are members. The members of pairs left out follow, each with a null ``b``.
+    """
     def compare(members: pa.Table, profiles: pa.Table) -> pa.Table:
         known = profiles.column("member").to_numpy()
         order = np.argsort(known)
@@ -302,38 +359,107 @@ def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int
         bitmaps = profiles.column("bitmap").take(pa.array(order)).to_pylist()
         # Folded to 256 bits, bitmaps are compared many at once.
         folded = np.array([np.bitwise_xor.reduce(np.frombuffer(b, np.uint64).reshape(-1, 4)) for b in bitmaps], np.uint64).reshape(-1, 4)
-        apart = lambda a, b: np.bitwise_count(folded[a] ^ folded[b]).sum(axis=1, dtype=np.int64)
-        file, key, component = (members.column(c).to_numpy() for c in ("file", "key", "component"))
-        order = np.lexsort((key, file))
-        file, at, component = file[order], np.searchsorted(known, key[order]), component[order]
-        seen = np.empty(0, np.int64)
-        left, step, fresh = np.arange(len(file)), 1, []
-        while len(left := left[left < len(file) - step]) and len(left := left[file[left] == file[left + step]]):
-            right = left + step
-            a, b = at[left], at[right]
-            fits = (component[left] != component[right]) & (
-                100 * np.minimum(sizes[a], sizes[b]) >= percent * np.maximum(sizes[a], sizes[b]))
-            a, b = a[fits], b[fits]
-            fits = apart(a, b) * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent)
-            fresh.append(np.minimum(a, b)[fits] * len(known) + np.maximum(a, b)[fits])
-            if sum(map(len, fresh)) > 1_000_000:
-                seen, fresh = np.unique(np.concatenate([seen, *fresh])), []
-            step += 1
-        seen = np.unique(np.concatenate([seen, *fresh]))
-        a, b = seen // max(len(known), 1), seen % max(len(known), 1)
-        if likely:
-            part = np.zeros(len(known), np.int64)
-            part[at] = component
-            order = np.argsort(apart(a, b) / (sizes[a] + sizes[b]), kind="stable")
-            a, b = a[order], b[order]
+        file, at, part = _filed(members, known)
+        a, b = _close_pairs(file, at, part, sizes, folded, percent)
         kept = np.array([_may_link(bitmaps[i], bitmaps[j], int(sizes[i]), int(sizes[j]), percent)
                          for i, j in zip(a.tolist(), b.tolist())], bool)
-        if likely:
-            a, b = a[kept], b[kept]
-            kept = _spanning(part[a], part[b])
-        return pa.table({"a": known[a[kept]], "b": known[b[kept]]})
+        a, b = a[kept], b[kept]
+        if not likely:
+            return pa.table({"a": known[a], "b": known[b]})
+        chosen = np.zeros(len(a), bool)
+        chosen[_spanning(part[a], part[b])] = True
+        rest = known[np.unique(np.concatenate([a[~chosen], b[~chosen]]))]
+        return pa.table({"a": np.concatenate([known[a[chosen]], rest]),
+                         "b": pa.chunked_array([pa.array(known[b[chosen]]), pa.nulls(len(rest), pa.int64())])})
 
-    return rows.groupBy("task").cogroup(maps.groupBy("for_task")).applyInArrow(compare, "a long, b long").distinct()
+    joined = files.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "component", F.coalesce("component", "key"))
+    several = joined.groupBy("file").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("members")).where("low <> high")
+    rows = _deal(joined.join(several, "file"), shards)
+    return _with_members(rows, sets, ["n", "bitmap"]).applyInArrow(compare, "a long, b long").distinct()
+
+
+def _common(codes: np.ndarray, begins: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many codes the sets at ``a`` and ``b`` have in common, pair by pair."""
+    sets = np.concatenate([a, b])
+    counts = begins[sets + 1] - begins[sets]
+    pair = np.repeat(np.tile(np.arange(len(a)), 2), counts)
+    x = codes[np.arange(counts.sum()) + np.repeat(begins[sets] - np.cumsum(counts) + counts, counts)]
+    order = np.lexsort((x, pair))
+    x, pair = x[order], pair[order]
+    return np.bincount(pair[1:][(x[1:] == x[:-1]) & (pair[1:] == pair[:-1])], minlength=len(a))
+
+
+def link_small(files: DataFrame, sets: DataFrame, shards: int, percent: int) -> DataFrame:
+    """Links (a, b) that join all similar sets that share a file (file, key); in each task fewer than there
+    are members. The sets (key, runs) are compared in place, so they should be small.
+
+    Each member is first compared with the first and the last of its file, which settles files of copies.
+    """
+    def compare(members: pa.Table, profiles: pa.Table) -> pa.Table:
+        known = profiles.column("member").to_numpy()
+        order = np.argsort(known)
+        known = known[order]
+        held = [np.frombuffer(x.as_buffer(), np.uint64) for x in profiles.column("runs").take(pa.array(order))]
+        sizes = np.array([len(x) for x in held], np.int64)
+        codes, begins = np.concatenate([np.empty(0, np.uint64), *held]), np.concatenate([[0], np.cumsum(sizes)])
+
+        def parity(codes: np.ndarray) -> np.ndarray:
+            maps = np.zeros(4 * len(known), np.uint64)
+            word = (codes >> np.uint64(6) & np.uint64(3)).astype(np.int64)
+            np.bitwise_xor.at(maps, 4 * np.repeat(np.arange(len(known)), sizes) + word, np.uint64(1) << (codes & np.uint64(63)))
+            return maps.reshape(-1, 4)
+
+        maps = parity(codes), parity(codes >> np.uint64(8))
+        file, at, part = _filed(members, known)
+        part = np.unique(part, return_inverse=True)[1]
+        links = [np.empty((2, 0), np.int64)]
+
+        def link(a: np.ndarray, b: np.ndarray, part: np.ndarray) -> np.ndarray:
+            for bits in maps:
+                fits = _apart(bits, a, b) * (100 + percent) <= (sizes[a] + sizes[b]) * (100 - percent)
+                a, b = a[fits], b[fits]
+            for first in range(0, len(a), PAIRS):
+                x, y = a[first:first + PAIRS], b[first:first + PAIRS]
+                open_still = part[x] != part[y]
+                x, y = x[open_still], y[open_still]
+                common = _common(codes, begins, x, y)
+                alike = 100 * common >= percent * (sizes[x] + sizes[y] - common)
+                x, y = x[alike], y[alike]
+                chosen = _spanning(part[x], part[y])
+                links.append(np.stack([x[chosen], y[chosen]]))
+                part = _merged(part, part[x[chosen]], part[y[chosen]])
+            return part
+
+        starts = np.flatnonzero(np.append(True, file[1:] != file[:-1])[:len(file)])
+        held = np.diff(np.append(starts, len(file)))
+        for leader in (starts, starts + held - 1):
+            part = link(at, np.repeat(at[leader], held), part)
+        several = np.repeat(np.minimum.reduceat(part[at], starts) != np.maximum.reduceat(part[at], starts), held)
+        link(*_close_pairs(file[several], at[several], part, sizes, maps[0], percent), part)
+        a, b = np.concatenate(links, axis=1)
+        return pa.table({"a": known[a], "b": known[b]})
+
+    several = (files.groupBy("file").agg(F.min("key").alias("leader"), F.max("key").alias("last"), F.count("*").alias("members"))
+               .where("leader <> last"))
+    rows = _deal(files.join(several, "file").withColumn("component", F.col("key")), shards)
+    return _with_members(rows, sets, ["runs"]).applyInArrow(compare, "a long, b long")
+
+
+def join_open(files: DataFrame, links: DataFrame, sets: DataFrame, shards: int, percent: int,
+              alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (node, component) once ``links`` are completed by all that the files (file, key, leader)
+    still hide. ``alike`` keeps the pairs (a, b) that are similar.
+
+    First come the few pairs that are likely to join what is open. Only members of pairs left out then are
+    looked at again, as every other pair is decided.
+    """
+    pairs = corpus.keep_table(open_pairs(files, connected_components(links), sets, shards, percent, likely=True), "open-pairs")
+    links = links.unionByName(alike(pairs.where("b is not null")))
+    undecided = pairs.where("b is null").select(F.col("a").alias("key")).distinct()
+    pairs = open_pairs(files.join(undecided, "key", "left_semi"), connected_components(links), sets, shards, percent)
+    return connected_components(links.unionByName(alike(corpus.keep_table(pairs, "open-pairs"))))
 
 
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -351,12 +477,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     led = files.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
     led = corpus.keep_table(_check_pairs(led, sets, percent), "led-pairs")
     links = _exact_links(led, sets, docs, width, percent)
-    labels = connected_components(links)
-    # First the few pairs that are likely to join what is open, then all that are open still.
-    for likely in (True, False):
-        pairs = corpus.keep_table(open_pairs(files, labels, sets, shards, percent, likely), "open-pairs")
-        links = links.unionByName(_exact_links(pairs, sets, docs, width, percent))
-        labels = connected_components(links)
+    labels = join_open(files, links, sets, shards, percent, lambda pairs: _exact_links(pairs, sets, docs, width, percent))
 
     rows = (profiles.select("doc_id", "n", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
             .withColumn("component", F.when(F.col("n") > 0, F.coalesce("component", "key"))))

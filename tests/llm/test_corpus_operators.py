@@ -140,3 +140,17 @@ def test_all_paragraphs_of_a_band_are_compared(spark):
     rows = [(key, [1], bytearray(runs.tobytes())) for key, runs in enumerate(sets)]
     table = spark.createDataFrame(rows, "key long, bands array<long>, runs binary")
     assert sorted(map(tuple, passages.link_paragraphs(table, 8).collect())) == [(2, 2), (4, 2)]
+
+
+def test_near_copies_are_joined_by_few_links(spark):
+    rng = np.random.default_rng(4)
+    draw = lambda n: rng.integers(1, 1 << 63, n, dtype=np.uint64)
+    common, apart = draw(12), draw(9)
+    # 200 near copies of one set, 50 sets that share half of theirs, which is too little
+    sets = [np.unique(np.append(common, draw(1))) for _ in range(200)] + [np.unique(np.append(apart, draw(9))) for _ in range(50)]
+    rows = [(key, [1, 2], bytearray(runs.tobytes())) for key, runs in enumerate(sets)]
+    table = spark.createDataFrame(rows, "key long, bands array<long>, runs binary")
+    files = table.selectExpr("key", "explode(bands) AS file")
+    links = set_join.link_small(files, table, 8, 75).collect()
+    assert 199 <= len(links) <= 2 * 199 and all(r.a < 200 and r.b < 200 for r in links)
+    assert {tuple(r) for r in passages.link_paragraphs(table, 8).collect()} == {(key, 0) for key in range(200)}
