@@ -221,12 +221,14 @@ def batch_cards(spark: SparkSession, source) -> DataFrame:
          .join(base, "batch_id", "inner"))
     own = own_tasks.select(F.col("batch_id").alias("_ob"), F.col("employee_id").alias("_oe"),
                            F.col("_t").alias("_own"))
-    v = (v.join(all_tasks, "batch_id", "left")
-         .join(own, (F.col("batch_id") == F.col("_ob")) & (F.col("viewer_id") == F.col("_oe")), "left"))
+    # Only a batch's creator sees all its tasks, so only their card is joined to the whole list.
+    creator = F.coalesce(F.col("created_by") == F.col("viewer_id"), F.lit(False))
+    held = v.where(~creator).join(own, (F.col("batch_id") == F.col("_ob")) & (F.col("viewer_id") == F.col("_oe")), "left")
+    v = v.where(creator).join(all_tasks, "batch_id", "left").unionByName(held.drop("_ob", "_oe").withColumnRenamed("_own", "_t"))
     own_cards = v.select(
         "viewer_id", "viewer_role", "batch_id", F.lit(False).alias("is_manager"), "batch",
         F.lit(None).cast(base.schema["money"].dataType).alias("money"),
-        unwrap(F.when(F.col("created_by") == F.col("viewer_id"), F.col("_t")).otherwise(F.col("_own"))).alias("tasks"),
+        unwrap(F.col("_t")).alias("tasks"),
         F.array().cast(work_t).alias("work_history"),
         F.lit(None).cast(cost.schema["cost"].dataType).alias("cost"))
     return manager_cards.unionByName(own_cards)

@@ -71,6 +71,13 @@ def test_batch_cards_show_what_each_viewer_may_see(spark, sf001):
         assert {x.id for x in c.work_history} == ({i for b, i in booked if b == c.batch_id} if admin else set())
 
 
+def test_whole_task_lists_are_not_sent_to_each_viewer(spark, sf001, capsys):
+    production.batch_cards(spark, sf001).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    by_viewer = [x for x in steps if "Exchange\n" in x and "viewer_id" in x.split("Arguments:")[-1]]
+    assert not [x for x in by_viewer if "_t#" in x.split("Arguments:")[0]]
+
+
 def test_payroll_run_publishes_balances_and_statements(spark, folder, tmp_out):
     assert_matches_sql(jobs.payroll_close(spark, folder, f"{tmp_out}/run"), folder, reference_sql("payroll_balances"))
     told = [json.loads(r.value) for r in spark.read.text(f"{tmp_out}/run/statements").collect()]
