@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stitchwork.plans import jobs, payroll, production, reference_sql, reports
+from stitchwork.sources.sinks import export_json
 from stitchwork.sources.tables import Tables
 
 from .helpers import _norm, assert_matches_sql, duck
@@ -86,3 +87,9 @@ def test_payroll_run_publishes_balances_and_statements(spark, folder, tmp_out):
     lists = [f.name for f in want.schema if f.dataType.typeName() == "array"]
     sizes = {tuple(len(d[name]) for name in lists) for d in told}
     assert lists and sizes == {tuple(len(r[name]) for name in lists) for r in want.select(*lists).collect()}
+
+
+def test_exported_documents_are_compressed(spark, tmp_out):
+    export_json(spark.sql("SELECT 1 AS id, cast(null AS string) AS note, array() AS work"), f"{tmp_out}/told")
+    assert all(f.endswith(".json.gz") for f in spark.read.text(f"{tmp_out}/told").inputFiles())
+    assert [r.value for r in spark.read.text(f"{tmp_out}/told").collect()] == ['{"id":1,"note":null,"work":[]}']
