@@ -4,7 +4,9 @@ import json
 
 from pyspark.sql import functions as F
 
+from stitchwork.plans.commands import money, tasks
 from stitchwork.plans.jobs import daily_command_replay
+from stitchwork.sources.gateway import checked_calls, distinct_calls
 from stitchwork.sources.schema import SCHEMAS
 from stitchwork.sources.tables import Tables
 
@@ -44,3 +46,14 @@ def test_a_days_calls_count_until_something_later_undoes_them(spark, sf001, tmp_
     assert read("batches_after_stages").where(F.col("id") == batch).first()["status"] == "archived"
     assert read("employees").where(F.col("id") == worker).first()["status"] == "dismissed"
     assert read("sessions").count() == 0
+
+
+def test_commands_take_calls_that_are_checked_already(spark, sf001):
+    t = Tables(spark, sf001)
+    checked = checked_calls(distinct_calls(t.rpc_calls), t.sessions, t.employees).localCheckpoint()
+    once = t.with_checked_calls(checked).with_tables(tasks=t.tasks)
+    cancels = tasks.cancel_task_outcomes(spark, t).localCheckpoint()
+    for outcomes in (money.create_advance_request_outcomes, lambda spark, t: tasks.submit_work_outcomes_around(spark, t, cancels)):
+        assert sorted(outcomes(spark, once).collect(), key=repr) == sorted(outcomes(spark, t).collect(), key=repr)
+    assert not money.create_advance_request_outcomes(spark, once.with_checked_calls(checked.limit(0))).count()
+    assert once.with_tables(sessions=t.sessions).checked_calls is None
