@@ -43,9 +43,11 @@ BYTE_LEVEL = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 SPACE = "▁"
 TEXT_BYTES = 4 << 20
+# Text of a block that is aligned at once.
+PIECE_BYTES = 1 << 20
 # Parts that a worker remembers from block to block, and parts aligned at once.
 KEPT_PARTS = 200_000
-BUNCH = 20_000
+BUNCH = 5_000
 _CUT = re.compile(r"(?<=[\w.,;:!?)\"'-]) (?=\w)")
 _INNER, _ENDED = re.compile(r"\w"), re.compile(r"[\w.,;:!?)\"'-]\Z")
 
@@ -161,11 +163,18 @@ def _aligner(first: bytes, second: bytes) -> Aligner:
     return Aligner(first, second)
 
 
+def block_pieces(batches: Iterable[pa.RecordBatch], first: int = 0) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows in pieces small enough to align at once, each with the number of its block, from ``first`` on."""
+    for block, batch in enumerate(corpus.text_blocks(batches, limit=TEXT_BYTES), first):
+        for piece in corpus.text_blocks([batch], limit=PIECE_BYTES):
+            yield block, piece
+
+
 def align_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     """Add to each row of ``docs``, which has a column text, its alignment, replacing columns so named:
 
     n_a, n_b, n_groups: tokens of both kinds and groups; groups: their ids as ``a1,a2|b1;a3|b2,b3``;
-    links: for each link the first id times 2^32 plus the second; block: rows aligned together.
+    links: for each link the first id times 2^32 plus the second; block: rows counted together.
     """
     new = [T.StructField(n, T.LongType()) for n in ("n_a", "n_b", "n_groups")] + [
         T.StructField("groups", T.StringType()), T.StructField("links", T.ArrayType(T.LongType())), T.StructField("block", T.LongType())]
@@ -173,7 +182,7 @@ def align_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = _aligner(first, second).align
-        for block, batch in enumerate(corpus.text_blocks(batches, limit=TEXT_BYTES), TaskContext.get().partitionId() << 32):
+        for block, batch in block_pieces(batches, TaskContext.get().partitionId() << 32):
             sizes, groups, links = align(batch.column("text").to_pylist())
             ends = np.concatenate([[0], np.cumsum(sizes[:, 2])])
             columns = [*map(pa.array, sizes.T.copy()), pa.array(groups, pa.string()),

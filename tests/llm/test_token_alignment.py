@@ -3,6 +3,7 @@
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -77,3 +78,12 @@ def test_forgotten_parts_change_nothing(models, monkeypatch):
 def test_no_documents(spark, models):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.count_links(token_alignment.align_documents(docs, *models)).collect() == []
+
+
+def test_a_block_is_aligned_in_small_pieces():
+    texts = ["word " * 20_000] * 45 + ["long " * 400_000, None]  # 100 kB each, then one of 2 MB
+    pieces = list(token_alignment.block_pieces([pa.RecordBatch.from_pydict({"text": texts})], first=7))
+    assert [text for _, piece in pieces for text in piece.column("text").to_pylist()] == texts
+    assert {block for block, _ in pieces} == {7, 8}
+    sizes = [[len(text or "") for text in piece.column("text").to_pylist()] for _, piece in pieces]
+    assert all(sum(x) <= token_alignment.PIECE_BYTES or len(x) == 1 or x[1:] == [0] for x in sizes)
