@@ -9,7 +9,7 @@ by estimated cost. A set whose elements leave too many segments empty is filed a
 hashing, so no pair is missed.
 
 What is wanted is who belongs together, so pairs need not be listed. Equal sets count as one. Every
-set is first compared with one leader of each of its files, then with the most alike members of files
+set is first compared with the leaders of its files that it shares several with, then with the most alike members of files
 that still hold several components; only what is open after that is compared pair by pair. A bitmap of each set, whose differing bits cannot exceed
 the differing elements, rules most pairs out before their texts are fetched for the exact test.
 
@@ -98,10 +98,10 @@ def _sets(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def bitmap(codes: np.ndarray) -> bytes:
-    """Four times as many bits as there are elements or more, each telling whether an odd number fall on it."""
+    """Twice as many bits as there are elements or more, each telling whether an odd number fall on it."""
     if not len(codes):
         return b""
-    bits = 1 << max(8, int(4 * len(codes) - 1).bit_length())
+    bits = 1 << max(8, int(2 * len(codes) - 1).bit_length())
     odd = np.bincount((codes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -173,28 +173,48 @@ def _filings(width: int, percent: int, shards: int):
                 continue
             codes = codes[np.arange(ends[-1]) + np.repeat(begins[kept] - ends + counts, counts)]
             marks, owners = _file_marks(codes, np.concatenate([[0], ends]), percent)
+            order = np.argsort(owners, kind="stable")  # in order of digest, so that each is sent once to a shard
+            marks, owners = marks[order], owners[order]
             order, parts = corpus.by_shard(marks, shards)
-            marks, keys = marks[order].astype(np.uint32), digests[kept][owners[order]]
-            cut = lambda v: pa.array([v[a:b].tobytes() for a, b in zip(parts[:-1], parts[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(shards, dtype=np.int32)), cut(marks), cut(keys)],
-                                             ["shard", "marks", "keys"])
+            marks, owners = marks[order].astype(np.uint32), owners[order]
+            parts = [slice(a, b) for a, b in zip(parts[:-1], parts[1:])]
+            held = [np.unique(owners[x], return_counts=True) for x in parts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(shards, dtype=np.int32)), pa.array([marks[x].tobytes() for x in parts], pa.binary()),
+                 pa.array([corpus.pack_codes(digests[kept[own]]) for own, _ in held], pa.binary()),
+                 pa.array([corpus.pack(n) for _, n in held], pa.binary())], ["shard", "marks", "keys", "held"])
     return run
 
 
 def _shared_files(group: pa.Table) -> pa.Table:
-    """The files of one shard that hold several sets; the smallest digest leads each."""
-    join = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in group.column(name)])
-    marks, keys = join("marks", np.uint32), join("keys", np.int64)
+    """The files of one shard that hold several sets; the smallest digest leads each.
+
+    Similar sets share many files. Those with the same members are given once, named by these, with their number.
+    """
+    marks = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in group.column("marks")])
+    keys = np.concatenate([np.repeat(corpus.unpack_codes(k), corpus.unpack(n, np.int64))
+                           for k, n in zip(group.column("keys"), group.column("held"))]).view(np.int64)
     order = np.lexsort((keys, marks))
     marks, keys = marks[order], keys[order]
     new_mark = np.concatenate([[True], marks[1:] != marks[:-1]])[:len(marks)]
     fresh = new_mark | np.concatenate([[True], keys[1:] != keys[:-1]])[:len(marks)]
-    marks, keys, new_mark = marks[fresh], keys[fresh], new_mark[fresh]
-    starts = np.flatnonzero(new_mark)
-    held = np.diff(np.concatenate([starts, [len(marks)]]))
-    several = np.repeat(held > 1, held)
-    file = (np.int64(group.column("shard")[0].as_py()) << 32) + marks.astype(np.int64)
-    return pa.table({"file": file[several], "key": keys[several], "leader": np.repeat(keys[starts], held)[several]})
+    keys, starts = keys[fresh], np.flatnonzero(new_mark[fresh])
+    held = np.diff(np.append(starts, len(keys)))
+    starts, held = starts[held > 1], held[held > 1]
+    at = np.arange(held.sum()) + np.repeat(starts - np.cumsum(held) + held, held)
+    total = np.append(np.uint64(0), np.cumsum(corpus.mix(keys[at].view(np.uint64)), dtype=np.uint64))
+    ends = np.cumsum(held)
+    files, first, times = np.unique(total[ends] - total[ends - held], return_index=True, return_counts=True)
+    starts, held = starts[first], held[first]
+    at = np.arange(held.sum()) + np.repeat(starts - np.cumsum(held) + held, held)
+    return pa.table({"file": np.repeat(files.view(np.int64), held), "key": keys[at], "leader": np.repeat(keys[starts], held),
+                     "times": np.repeat(times, held)})
+
+
+def shared_files(docs: DataFrame, shards: int, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """Members of all files that hold several sets (file, key, leader, times), those of equal files once for a shard."""
+    filings = docs.mapInArrow(_filings(width, percent, shards), "shard int, marks binary, keys binary, held binary")
+    return filings.groupBy("shard").applyInArrow(_shared_files, "file long, key long, leader long, times long")
 
 
 def _may_link(a: bytes, b: bytes, n: int, m: int, percent: int) -> bool:
@@ -375,7 +395,7 @@ def open_pairs(files: DataFrame, labels: DataFrame, sets: DataFrame, shards: int
     joined = files.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
     several = joined.groupBy("file").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.count("*").alias("members")).where("low <> high")
+                                         F.min("key").alias("leader"), F.count("*").alias("members")).where("low <> high")
     rows = _deal(joined.join(several, "file"), shards)
     return _with_members(rows, sets, ["n", "bitmap"]).applyInArrow(compare, "a long, b long").distinct()
 
@@ -449,8 +469,8 @@ def link_small(files: DataFrame, sets: DataFrame, shards: int, percent: int) ->
 
 def join_open(files: DataFrame, links: DataFrame, sets: DataFrame, shards: int, percent: int,
               alike: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components (node, component) once ``links`` are completed by all that the files (file, key, leader)
-    still hide. ``alike`` keeps the pairs (a, b) that are similar.
+    """Components (node, component) once ``links`` are completed by all that the files (file, key) still
+    hide. ``alike`` keeps the pairs (a, b) that are similar.
 
     First come the few pairs that are likely to join what is open. Only members of pairs left out then are
     looked at again, as every other pair is decided.
@@ -471,10 +491,12 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     profiles = corpus.keep_table(docs.mapInArrow(_profiles(width), "doc_id long, n long, key long, bitmap binary"), "set-profiles")
     sets = corpus.keep_table(profiles.where("n > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")), "distinct-sets")
-    filings = docs.mapInArrow(_filings(width, percent, shards), "shard int, marks binary, keys binary")
-    files = corpus.keep_table(filings.groupBy("shard").applyInArrow(_shared_files, "file long, key long, leader long"), "shared-files")
+    shared = corpus.keep_table(shared_files(docs, shards, width, percent), "shared-files")
+    files = corpus.keep_table(shared.select("file", "key").distinct(), "file-members")
 
-    led = files.where("key <> leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
+    # Sets that share a single file mostly do so by a common phrase; they are left to the comparison of open files.
+    led = (shared.where("key <> leader").groupBy(F.col("key").alias("a"), F.col("leader").alias("b"))
+           .agg(F.sum("times").alias("times")).where("times > 1").select("a", "b"))
     led = corpus.keep_table(_check_pairs(led, sets, percent), "led-pairs")
     links = _exact_links(led, sets, docs, width, percent)
     labels = join_open(files, links, sets, shards, percent, lambda pairs: _exact_links(pairs, sets, docs, width, percent))

@@ -58,6 +58,13 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in texts}
 
 
+def test_similar_texts_are_filed_together_once(spark):
+    text = [f"w{i}" for i in range(200)]
+    rows = [(1, " ".join(text)), (2, " ".join(text[1:])), (3, " ".join(text[::-1]))]
+    got = set_join.shared_files(spark.createDataFrame(rows, "doc_id long, text string"), 1).collect()
+    assert len(got) == len({r.key for r in got}) == 2 and all(r.times > 10 for r in got)
+
+
 def test_a_copy_without_id_leaves_its_group_together(spark):
     text = "one line that three rows of this made up table hold"
     rows = [(None, text), (7, text), (3, text), (None, "alone")]
