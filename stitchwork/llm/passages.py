@@ -8,9 +8,10 @@ linked ones form components; all but a component's first paragraph are to be rem
 compared with two leaders of its bands; bands that then still hold several components, as those of
 common phrases do, are compared pair by pair. Only links that join components leave a task.
 
-Most paragraphs collide with none. One bitmap of fixed size marks the band values that occur twice in
+Most paragraphs collide with none. One bitmap marks the band values of paragraphs that occur twice in
 the corpus, another those that unlike paragraphs share. Only paragraphs that hit either are written,
-and only those that hit the second, which may have near copies, with their runs.
+and only those that hit the second, which may have near copies, with their runs. Each value has two
+bits, and the bitmaps grow with the corpus up to a limit, so that few paragraphs hit them by chance.
 
 Defined cases: a null or empty text has no passages. A repeated row's text is a repeated passage.
 Texts are read whole. Passages shorter than ``LEAST_WORDS`` are left alone, as common phrases.
@@ -36,7 +37,8 @@ REACH = 4  # a cut is the smallest hash among so many words to either side
 # At 75 percent similarity a band of one value collides with probability 0.75, so four miss 0.4 percent.
 BANDS = 4
 LEAST_WORDS = 20
-BIT_COUNT = 26
+# The bitmaps have 2**26 to 2**29 bits; fuller ones only let more paragraphs through.
+BIT_COUNTS = 26, 29
 OWN_BITS = np.uint64(24)
 TEXT_BYTES = 4 << 20
 
@@ -64,12 +66,27 @@ def _paragraphs(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return runs, starts, owner[starts], starts - begins[owner[starts]], digests, bands
 
 
+def places(bands: np.ndarray, bit_count: int) -> np.ndarray:
+    """The two bits of each band value. Both follow its first bits, so neighbouring values share a piece of the bitmap."""
+    first = bands >> np.uint64(64 - bit_count)
+    return np.stack([first, first >> np.uint64(13) << np.uint64(13) | bands >> OWN_BITS & np.uint64(8191)]).astype(np.int64)
+
+
+def hits(bitmaps: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which paragraphs may have exact copies, and which may have near ones."""
+    bits = places(bands, bitmaps.shape[1].bit_length() + 2)
+    again, unlike = (bitmaps[:, bits // 8] >> (bits % 8).astype(np.uint8) & 1).all(axis=1)
+    return again.all(axis=0), unlike.any(axis=0)  # an exact copy shares all bands
+
+
 def _shared_bands(docs: DataFrame, shards: int) -> np.ndarray:
-    """Two bitmaps of band values: those that occur at least twice in the corpus, and those of at
-    least two different paragraphs.
+    """Two bitmaps of band values: those of paragraphs that occur at least twice in the corpus, and
+    those of at least two different paragraphs.
 
     A band value travels as 40 bits of its own and 24 of its paragraph's digest.
     """
+    bit_count = min(max(BIT_COUNTS[0], shards.bit_length() + 20), BIT_COUNTS[1])
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.text_blocks(batches, limit=2 * TEXT_BYTES):
             digests, bands = _paragraphs(batch.column("text"))[-2:]
@@ -85,11 +102,11 @@ def _shared_bands(docs: DataFrame, shards: int) -> np.ndarray:
         again = np.concatenate([corpus.unpack(x, bool) for x in group.column("again")])
         distinct, at = np.unique(values, return_inverse=True)
         unlike = np.flatnonzero(distinct[1:] >> OWN_BITS == distinct[:-1] >> OWN_BITS)
-        twice = np.append(np.flatnonzero(np.bincount(at, 1 + again, len(distinct)) > 1), unlike)
+        twice = np.flatnonzero(np.bincount(at, 1 + again, len(distinct)) > 1)
         lows, parts = [], []
         for found in (twice, unlike):
-            bits = (distinct[found] >> np.uint64(64 - BIT_COUNT)).astype(np.int64)
-            low = int(bits.min(initial=1 << BIT_COUNT)) // 8
+            bits = places(distinct[found], bit_count).ravel()
+            low = int(bits.min(initial=1 << bit_count)) // 8
             part = np.zeros(int(bits.max(initial=0)) // 8 - low + 1 if len(bits) else 0, np.uint8)
             np.bitwise_or.at(part, bits // 8 - low, (1 << (bits % 8)).astype(np.uint8))
             lows.append(low)
@@ -97,8 +114,8 @@ def _shared_bands(docs: DataFrame, shards: int) -> np.ndarray:
         return pa.table({"which": pa.array([0, 1]), "low": pa.array(lows), "part": pa.array(parts, pa.binary())})
 
     sent = docs.select("text").mapInArrow(send, "shard int, bands binary, again binary")
-    bitmaps = np.zeros((2, 1 << (BIT_COUNT - 3)), np.uint8)
-    # The parts are neighbouring pieces of bitmaps of fixed size.
+    bitmaps = np.zeros((2, 1 << (bit_count - 3)), np.uint8)
+    # The parts are neighbouring pieces of bitmaps of limited size.
     for which, low, part in sent.groupBy("shard").applyInArrow(mark, "which long, low long, part binary").toLocalIterator():
         bitmaps[which, low:low + len(part)] |= np.frombuffer(part, np.uint8)
     return bitmaps
@@ -125,10 +142,8 @@ def repeated_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     def colliding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in corpus.text_blocks(batches, limit=TEXT_BYTES):
             runs, starts, owner, at, digests, bands = _paragraphs(batch.column("text"))
-            bits = (bands >> np.uint64(64 - BIT_COUNT)).astype(np.int64)
-            again, unlike = bitmaps[:, bits // 8] >> (bits % 8).astype(np.uint8) & 1
-            near = unlike.any(axis=0)
-            hit = np.flatnonzero(again.all(axis=0) | near)  # an exact copy shares all bands
+            again, near = hits(bitmaps, bands)
+            hit = np.flatnonzero(again | near)
             ends = np.append(starts[1:], len(runs))
             values = bands[:, hit].view(np.int64).T.tolist()
             yield pa.RecordBatch.from_arrays(

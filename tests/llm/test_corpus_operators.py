@@ -140,6 +140,14 @@ def test_passage_inside_lines_is_found(spark):
     assert {(r.doc_id, r.removed) for r in got} == {(1, False), (2, True)}
 
 
+def test_few_paragraphs_hit_the_bitmaps_by_chance():
+    rng = np.random.default_rng(8)
+    held, other = (rng.integers(0, 1 << 64, (4, n), dtype=np.uint64) for n in (400_000, 100_000))
+    bitmaps, bits = np.zeros((2, 1 << 23), np.uint8), passages.places(held, 26).ravel()
+    np.bitwise_or.at(bitmaps[1], bits // 8, (1 << (bits % 8)).astype(np.uint8))
+    assert passages.hits(bitmaps, held)[1].all() and passages.hits(bitmaps, other)[1].mean() < 0.02
+
+
 def test_all_paragraphs_of_a_band_are_compared(spark):
     rng = np.random.default_rng(3)
     sets = [np.unique(rng.integers(1, 1 << 63, 12, dtype=np.uint64)) for _ in range(7)]
